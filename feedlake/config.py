@@ -40,3 +40,24 @@ def cut_lineage(df):
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(shared_root(spark))
     return df.checkpoint(eager=True)
+
+
+# Largest side, by the optimizer's size estimate, that a job broadcasts itself.
+BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df) -> int:
+    """The optimizer's size estimate of ``df`` (an upper bound for file scans)."""
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def broadcast_if_small(df, limit: int = BROADCAST_LIMIT_BYTES):
+    """Mark ``df`` for broadcast only when its estimated size is under ``limit``.
+
+    Beyond the limit the join stays a shuffle join (and AQE may still switch
+    it at run time from measured sizes), so a dimension that grows with the
+    data never overwhelms executors' memory.
+    """
+    from pyspark.sql import functions as F
+
+    return F.broadcast(df) if estimated_bytes(df) <= limit else df

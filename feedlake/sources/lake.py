@@ -97,12 +97,34 @@ def read_day(spark: SparkSession, lake: str, table: str, day: str) -> DataFrame:
         raise
 
 
+def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    out = []
+    for p in paths:
+        jp = jvm.org.apache.hadoop.fs.Path(p)
+        if jp.getFileSystem(conf).exists(jp):
+            out.append(p)
+    return out
+
+
 def read_day_range(spark: SparkSession, lake: str, table: str, start: str, end: str) -> DataFrame:
-    """Rows of the days ``start``..``end`` inclusive; only those partitions are read."""
+    """Rows of the days ``start``..``end`` inclusive; only those day folders are listed and read.
+
+    Each day folder in the range is probed once on the driver, so neither the
+    listing nor the scan grows with the days stored outside the range.  When
+    no day of the range is stored the result is empty (with the table's schema).
+    """
     first, last = parse_day(start), parse_day(end)
     if first > last:
         raise InvalidDeliveryKey(f"start {start} is after end {end}")
-    return (spark.read.parquet(daily_path(lake, table))
+    base = daily_path(lake, table)
+    n = (last - first).days + 1
+    wanted = [f"{base}/feed_date={(first + dt.timedelta(days=i)).isoformat()}" for i in range(n)]
+    present = _existing(spark, wanted)
+    if present:
+        return spark.read.option("basePath", base).parquet(*present)
+    return (spark.read.parquet(base)
             .where(F.col("feed_date").between(F.lit(first), F.lit(last))))
 
 
