@@ -40,11 +40,21 @@ def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
         F.col("length").cast("bigint").alias("length"), "content")
 
 
+# Schema of Spark's ``binaryFile`` source (a stream must declare it).
+BINARY_FILE_SCHEMA = T.StructType([
+    T.StructField("path", T.StringType(), False),
+    T.StructField("modificationTime", T.TimestampType(), False),
+    T.StructField("length", T.LongType(), False),
+    T.StructField("content", T.BinaryType(), True),
+])
+
+
 def landing_reader(spark: SparkSession, streaming: bool = False):
     """``binaryFile`` reader for a landing folder, streaming or batch."""
     reader = spark.readStream if streaming else spark.read
     reader = reader.format("binaryFile")
     if streaming:
+        reader = reader.schema(BINARY_FILE_SCHEMA)
         # A file stamped long ago must still be picked up when it arrives.
         reader = reader.option("maxFileAge", "36500d")
     return reader
