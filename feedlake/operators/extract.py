@@ -13,6 +13,7 @@ Nested archives are written as ordinary files, never opened.
 from __future__ import annotations
 
 import io
+import re
 import zipfile
 from collections.abc import Iterator
 
@@ -38,6 +39,13 @@ _EXTRACT_ARROW = pa.schema([("archive_path", pa.string()), ("relative_path", pa.
                             ("status", pa.string()), ("error", pa.string())])
 
 
+def archive_folder(path: str) -> str:
+    """Folder an archive extracts to, relative to the root: its path without a
+    URI scheme, leading slashes or the final ``.zip``."""
+    rel = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:", "", path).lstrip("/")
+    return rel[:-4] if rel.endswith(".zip") else rel
+
+
 def _plan(content: bytes) -> tuple[list[str], dict[str, zipfile.ZipInfo], zipfile.ZipFile | None, str | None]:
     """(directories, last file entry per path, open archive, error) of one archive."""
     try:
@@ -81,8 +89,7 @@ def extract(feed: DataFrame, root: str, with_content: bool = False) -> DataFrame
                     rows.append({"archive_path": path, "relative_path": None, "size": None,
                                  "content": None, "status": "rejected", "error": err})
                     continue
-                folder = path[:-4] if path.endswith(".zip") else path
-                folder = folder.lstrip("/")
+                folder = archive_folder(path)
                 fs.create_dir(f"{base}/{folder}", recursive=True)
                 for d in dirs:
                     fs.create_dir(f"{base}/{folder}/{d}", recursive=True)
