@@ -87,7 +87,7 @@ def low_review_scores(orders: DataFrame, lines: DataFrame, reviews: DataFrame, b
         OneHotEncoder(inputCols=["bs_i", "ss_i"], outputCols=["bs_v", "ss_v"], handleInvalid="keep"),
         VectorAssembler(inputCols=numeric + ["bs_v", "ss_v"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features"),
-        LogisticRegression(maxIter=100, regParam=0.01),
+        LogisticRegression(maxIter=40, regParam=0.01),
     ])
     model = pipeline.fit(data.where(~is_test("order_id")))
     scored = model.transform(data.where(is_test("order_id")).drop("label", "min_score"))
@@ -140,7 +140,7 @@ def delivery_days_predictions(orders: DataFrame, lines: DataFrame, buyers: DataF
         StringIndexer(inputCols=["buyer_state", "seller_state"], outputCols=["bs_i", "ss_i"],
                       handleInvalid="keep"),
         VectorAssembler(inputCols=numeric + ["bs_i", "ss_i"], outputCol="features"),
-        GBTRegressor(lossType="absolute", maxIter=40, maxDepth=4, stepSize=0.1, seed=7,
+        GBTRegressor(lossType="absolute", maxIter=25, maxDepth=4, stepSize=0.15, seed=7,
                      maxBins=64),
     ])
     model = pipeline.fit(data.where(~is_test("order_id")))
@@ -167,11 +167,11 @@ def low_review_text_scores(reviews: DataFrame) -> DataFrame:
                        (F.col("score") <= 2).cast("double").alias("label"))
     pipeline = Pipeline(stages=[
         NGram(n=2, inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="tf1", numFeatures=1 << 16),
-        HashingTF(inputCol="pairs", outputCol="tf2", numFeatures=1 << 16),
+        HashingTF(inputCol="words", outputCol="tf1", numFeatures=1 << 14),
+        HashingTF(inputCol="pairs", outputCol="tf2", numFeatures=1 << 14),
         VectorAssembler(inputCols=["tf1", "tf2"], outputCol="tf"),
         IDF(inputCol="tf", outputCol="features", minDocFreq=2),
-        LogisticRegression(maxIter=100, regParam=0.02),
+        LogisticRegression(maxIter=40, regParam=0.02),
     ])
     train = data.where(~is_test("review_id"))
     model = pipeline.fit(train)
