@@ -18,7 +18,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedlake.config import broadcast_if_small
+from feedlake.config import broadcast_if_small, cut_lineage
 from feedlake.functions.geo import haversine_km
 from feedlake.functions.text import strip_marks
 from feedlake.functions.timeutil import days_between
@@ -77,8 +77,8 @@ def low_review_scores(orders: DataFrame, lines: DataFrame, reviews: DataFrame, b
         F.coalesce(F.col("freight_value") / (F.col("items_value") + 1), F.lit(0.0)).alias("freight_share"),
         F.coalesce("buyer_state", F.lit("?")).alias("buyer_state"),
         F.coalesce("seller_state", F.lit("?")).alias("seller_state"))
-    data = feats.join(label, "order_id", "inner").withColumn(
-        "label", (F.col("min_score") <= 2).cast("double"))
+    data = cut_lineage(feats.join(label, "order_id", "inner").withColumn(
+        "label", (F.col("min_score") <= 2).cast("double")))
     numeric = ["days", "days_late", "late", "undelivered", "cancelled", "n_lines", "n_sellers",
                "log_value", "freight_share"]
     pipeline = Pipeline(stages=[
@@ -118,7 +118,7 @@ def delivery_days_predictions(orders: DataFrame, lines: DataFrame, buyers: DataF
              .join(_order_lines_features(lines, products), "order_id", "left")
              .join(broadcast_if_small(s), "main_seller", "left"))
     dist = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("b_lat"), F.col("b_lng"))
-    data = facts.select(
+    data = cut_lineage(facts.select(
         "order_id",
         days_between(F.col("purchased_at"), F.col("delivered_at")).alias("label"),
         F.datediff(F.col("estimated_delivery"), F.to_date("purchased_at")).cast("double").alias("promised"),
@@ -133,7 +133,7 @@ def delivery_days_predictions(orders: DataFrame, lines: DataFrame, buyers: DataF
         F.dayofweek("purchased_at").cast("double").alias("weekday"),
         F.hour("purchased_at").cast("double").alias("hour"),
         F.coalesce("buyer_state", F.lit("?")).alias("buyer_state"),
-        F.coalesce("seller_state", F.lit("?")).alias("seller_state"))
+        F.coalesce("seller_state", F.lit("?")).alias("seller_state")))
     numeric = ["promised", "distance_km", "same_state", "n_lines", "weight_g", "freight_value",
                "items_value", "month", "weekday", "hour"]
     pipeline = Pipeline(stages=[
@@ -163,8 +163,8 @@ def low_review_text_scores(reviews: DataFrame) -> DataFrame:
     rows = reviews.distinct().where(F.col("comment_text").isNotNull())
     text = review_text(F.concat_ws(" ", F.coalesce("comment_title", F.lit("")), F.col("comment_text")))
     words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
-    data = rows.select("review_id", "order_id", words.alias("words"),
-                       (F.col("score") <= 2).cast("double").alias("label"))
+    data = cut_lineage(rows.select("review_id", "order_id", words.alias("words"),
+                                   (F.col("score") <= 2).cast("double").alias("label")))
     pipeline = Pipeline(stages=[
         NGram(n=2, inputCol="words", outputCol="pairs"),
         HashingTF(inputCol="words", outputCol="tf1", numFeatures=1 << 14),
@@ -187,6 +187,7 @@ def rfm_segments(rfm: DataFrame, k: int = 4, seed: int = 11) -> DataFrame:
                        F.log1p(F.greatest(F.col("recency_days"), F.lit(0)).cast("double")).alias("r"),
                        F.log1p(F.col("frequency").cast("double")).alias("f"),
                        F.log1p(F.col("monetary")).alias("m"))
+    feats = cut_lineage(feats)
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=["r", "f", "m"], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True),

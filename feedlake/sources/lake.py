@@ -77,9 +77,16 @@ def write_days(df: DataFrame, lake: str, table: str, day: Column | str | None =
         F.when(F.col("feed_date").isNull(), F.raise_error(F.lit("feed_date is null: a row has no day")))
         .otherwise(F.col("feed_date")).cast("date"))
     target = daily_path(lake, table)
-    (checked.hint("rebalance", "feed_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("feed_date").parquet(target))
+    # An explicit count keeps the days spread over the cluster's tasks even when
+    # the input is small; AQE still splits a day that is too big for one task.
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    writer = checked.hint("rebalance", n, "feed_date").write.partitionBy("feed_date")
+    if _existing(df.sparkSession, [target]):
+        # Replace only the days present; the commit moves each written day into place.
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
+    else:
+        # A new table has nothing to preserve: a plain write commits much faster.
+        writer.mode("errorifexists").parquet(target)
     return target
 
 
