@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.functions.csvtext import strict_cast
-from feedlake.functions.paths import delivery_key, delivery_kind, file_name, shard, strict_date
-from feedlake.schemas import DAILY_ENTRIES, ENTRY_TABLES, LAKE_SCHEMAS, SNAPSHOTS
+from feedlake.functions.paths import delivery_key, delivery_kind, file_name, strict_date
+from feedlake.schemas import ENTRY_TABLES, LAKE_SCHEMAS, SNAPSHOTS
 from feedlake.sources.archives import read_csv_entries
 
 
@@ -118,10 +118,3 @@ def header_check(feed: DataFrame) -> DataFrame:
     return headers.select("archive_path", "entry_name", status.alias("status"),
                           F.array_join(missing, ",").alias("missing"),
                           F.array_join(extra, ",").alias("extra"))
-
-
-def shard_of(col: str = "archive_path") -> Column:
-    return shard(col)
-
-
-DAILY_ENTRY_NAMES = list(DAILY_ENTRIES)
