@@ -31,6 +31,8 @@ from feedlake.functions.paths import normalize_entry
 _OUT_BATCH = 8192
 # Generous upper bound on the fields of one CSV record.
 _MAX_FIELDS = 1024
+# Bytes of inflated CSV parsed per block: bounds a task's memory whatever the entry size.
+_CSV_BLOCK = 16 << 20
 
 
 def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
@@ -157,87 +159,109 @@ def _sound_entries(zf: zipfile.ZipFile) -> dict[str, zipfile.ZipInfo] | None:
     return latest
 
 
-def _parse_fast(raw: bytes) -> tuple[list[str], list[list[str | None]]] | None:
-    """Header and columns via Arrow's CSV reader; None when a record has the wrong width."""
+class _Malformed(Exception):
+    """A record with the wrong number of fields: switch to the exact parser."""
+
+
+def _column_map(header: list[str], declared: list[str], width: int) -> list[int | None]:
+    pos: dict[str, int] = {}
+    for i, name in enumerate(header):
+        pos.setdefault(name, i)
+    return [pos.get(declared[j]) if j < len(declared) else None for j in range(width)]
+
+
+def _fast_batches(open_entry, declared: list[str], width: int):
+    """Stream an entry through Arrow's CSV reader, block by block.
+
+    Yields (cells, first record number) per block.  Raises :class:`_Malformed`
+    at the first block holding a record of the wrong width (Arrow cannot say
+    which record it was); blocks before it were yielded with exact numbers.
+    """
     invalid = []
 
     def on_invalid(row):
         invalid.append(row)
         return "skip"
 
-    try:
-        table = pacsv.read_csv(
-            io.BytesIO(raw),
-            read_options=pacsv.ReadOptions(autogenerate_column_names=True, use_threads=False,
-                                           block_size=1 << 24),
-            parse_options=pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=on_invalid),
-            convert_options=pacsv.ConvertOptions(
-                column_types={f"f{i}": pa.string() for i in range(_MAX_FIELDS)},
-                strings_can_be_null=True, quoted_strings_can_be_null=False, null_values=[""]),
-        )
-    except pa.ArrowInvalid as exc:
-        if "Empty CSV file" in str(exc):
-            return [], []
-        return None
+    reader = pacsv.open_csv(
+        open_entry(),
+        read_options=pacsv.ReadOptions(autogenerate_column_names=True, use_threads=False,
+                                       block_size=_CSV_BLOCK),
+        parse_options=pacsv.ParseOptions(newlines_in_values=True, invalid_row_handler=on_invalid),
+        convert_options=pacsv.ConvertOptions(
+            column_types={f"f{i}": pa.string() for i in range(_MAX_FIELDS)},
+            strings_can_be_null=True, quoted_strings_can_be_null=False, null_values=[""]))
+    columns = None
+    next_record = 1
+    for batch in reader:
+        if invalid:
+            raise _Malformed(next_record)
+        if columns is None:
+            if batch.num_rows == 0:
+                continue
+            header = [("" if v is None else v) for v in batch.slice(0, 1).to_pylist()[0].values()]
+            columns = _column_map(header, declared, width)
+            batch = batch.slice(1)
+        n = batch.num_rows
+        if n == 0:
+            continue
+        cells = [batch.column(c) if c is not None and c < batch.num_columns else pa.nulls(n, pa.string())
+                 for c in columns]
+        yield cells, next_record
+        next_record += n
     if invalid:
-        return None
-    if table.num_rows == 0:
-        return [], []
-    header = [("" if v is None else v) for v in table.slice(0, 1).to_pylist()[0].values()]
-    body = table.slice(1)
-    return header, [body.column(i) for i in range(body.num_columns)]
+        raise _Malformed(next_record)
 
 
-def _parse_exact(raw: bytes) -> tuple[list[str], list[list[str | None] | None]]:
-    """Record-by-record parse that keeps records of the wrong width (as None)."""
-    text = io.TextIOWrapper(io.BytesIO(raw), encoding="utf-8-sig", newline="")
+def _exact_batches(open_entry, declared: list[str], width: int, skip: int):
+    """Record-by-record parse (Python ``csv``) from data record ``skip + 1`` on.
+
+    Keeps records of the wrong width as rows with ``bad_shape`` set and null
+    cells.  Unquoted empty fields are None, quoted empty fields ``''``.
+    """
+    # Bytes that are not UTF-8 become U+FFFD instead of failing the whole task.
+    text = io.TextIOWrapper(open_entry(), encoding="utf-8-sig", errors="replace", newline="")
     reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL, strict=False)
-    header: list[str] | None = None
-    records: list[list[str | None] | None] = []
+    columns = None
+    record_no = 0
+    rows: list[list[str | None] | None] = []
+    first = skip + 1
+
+    def flush():
+        cols = [[None if r is None or c is None else r[c] for r in rows] for c in columns]
+        return ([pa.array(x, pa.string()) for x in cols], first, [r is None for r in rows])
+
     for rec in reader:
         if not rec:
             continue
-        if header is None:
+        if columns is None:
             header = [("" if v is None else v) for v in rec]
+            columns = _column_map(header, declared, width)
+            n_fields = len(header)
+            continue
+        record_no += 1
+        if record_no <= skip:
             continue
-        records.append(rec if len(rec) == len(header) else None)
-    return header or [], records
+        rows.append(rec if len(rec) == n_fields else None)
+        if len(rows) >= _OUT_BATCH:
+            yield flush()
+            first += len(rows)
+            rows = []
+    if rows:
+        yield flush()
 
 
-def _entry_rows(raw: bytes, declared: list[str], width: int):
-    """(columns in declared order, record numbers, bad-shape flags) of one CSV entry."""
-    fast = None
+def _entry_batches(open_entry, declared: list[str], width: int):
+    """(cells in declared order, first record number, bad-shape flags or None) per block."""
+    emitted = 0
     try:
-        fast = _parse_fast(raw)
-    except UnicodeDecodeError:
-        fast = None
-    if fast is not None:
-        header, columns = fast
-        n = len(columns[0]) if columns else 0
-        pos = {}
-        for i, name in enumerate(header):
-            pos.setdefault(name, i)
-        out = []
-        for j in range(width):
-            if j < len(declared) and declared[j] in pos:
-                out.append(columns[pos[declared[j]]].cast(pa.string()))
-            else:
-                out.append(pa.nulls(n, pa.string()))
-        return out, pa.array(range(1, n + 1), pa.int64()), pa.array([False] * n)
-    header, records = _parse_exact(raw)
-    pos = {}
-    for i, name in enumerate(header):
-        pos.setdefault(name, i)
-    cols: list[list[str | None]] = [[] for _ in range(width)]
-    for rec in records:
-        for j in range(width):
-            if rec is None or j >= len(declared) or declared[j] not in pos:
-                cols[j].append(None)
-            else:
-                cols[j].append(rec[pos[declared[j]]])
-    n = len(records)
-    return ([pa.array(c, pa.string()) for c in cols], pa.array(range(1, n + 1), pa.int64()),
-            pa.array([r is None for r in records]))
+        for cells, first in _fast_batches(open_entry, declared, width):
+            yield cells, first, None
+            emitted = first - 1 + len(cells[0])
+        return
+    except (_Malformed, UnicodeDecodeError, pa.ArrowInvalid):
+        pass
+    yield from _exact_batches(open_entry, declared, width, emitted)
 
 
 def _raw_schema(width: int) -> T.StructType:
@@ -283,24 +307,23 @@ def read_csv_entries(feed: DataFrame, declared: dict[str, list[str]]) -> DataFra
                 latest = _sound_entries(zf)
                 if latest is None:
                     continue
+                mt = mtimes[i].cast(pa.timestamp("us")).as_py()
                 for name in sorted(wanted):
                     info = latest.get(name)
                     if info is None:
                         continue
                     try:
-                        raw = zf.read(info)
-                    except Exception:
-                        continue
-                    cells, record_no, bad = _entry_rows(raw, wanted[name], width)
-                    n = len(record_no)
-                    if n == 0:
+                        for cells, first, bad in _entry_batches(lambda: zf.open(info), wanted[name], width):
+                            n = len(cells[0])
+                            arrays = [pa.array([path] * n, pa.string()),
+                                      pa.array([mt] * n, pa.timestamp("us")),
+                                      pa.array([name] * n, pa.string()),
+                                      pa.array(range(first, first + n), pa.int64()),
+                                      pa.array(bad if bad is not None else [False] * n, pa.bool_())]
+                            table = pa.Table.from_arrays(arrays + list(cells), schema=arrow_schema)
+                            yield from table.to_batches(max_chunksize=_OUT_BATCH)
+                    except (zipfile.BadZipFile, OSError, EOFError):
                         continue
-                    mt = mtimes[i].cast(pa.timestamp("us")).as_py()
-                    arrays = [pa.array([path] * n, pa.string()),
-                              pa.array([mt] * n, pa.timestamp("us")),
-                              pa.array([name] * n, pa.string()), record_no, bad] + cells
-                    table = pa.Table.from_arrays(arrays, schema=arrow_schema)
-                    yield from table.to_batches(max_chunksize=_OUT_BATCH)
 
     return feed.select("path", "modification_time", "content").mapInArrow(run, schema)
 

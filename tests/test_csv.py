@@ -93,3 +93,20 @@ def test_quarantine_names_record_column_and_value(spark, tmp_root):
     good = loads.good_rows(typed, "shop_orders").collect()
     assert sorted(r.order_id for r in good) == ["o1", "o2"]
     assert [r.order_status for r in good if r.order_id == "o2"] == ["note\nwith newline"]
+
+
+def test_record_numbers_survive_block_streaming_and_fallback(spark, tmp_root, monkeypatch):
+    from feedlake.sources import archives
+
+    monkeypatch.setattr(archives, "_CSV_BLOCK", 4096)
+    rows = []
+    for i in range(1, 2001):
+        status = "multi\nline" if i == 10 else "created"
+        rows.append(f'"o{i}","c","{status}","2023-01-07 08:00:00",,,,"2023-02-01"')
+    rows[1499] = '"o1500","c"'
+    write(tmp_root, "s/2023-01-07.zip", zip_bytes([("orders.csv", orders_csv(rows))]))
+    raw = loads.raw_records(read_landing(spark, f"{tmp_root}/*/*.zip"), ["orders.csv"])
+    typed = loads.type_records(raw, "orders.csv")
+    assert [(r.record_no, r.column_name) for r in loads.quarantine(typed).collect()] == [(1500, "*")]
+    got = {r.record_no: r.order_id for r in typed.where("NOT is_bad").collect()}
+    assert got == {i: f"o{i}" for i in range(1, 2001) if i != 1500}
