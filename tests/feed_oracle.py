@@ -229,3 +229,269 @@ def orders_load(tables_dir):
                 continue
             out.append((*vals, real_date(key), r["path"]))
     return out
+
+
+def _int(text):
+    if not re.fullmatch(r"[+-]?\d+", text) or not -2**31 <= int(text) < 2**31:
+        raise ValueError(text)
+    return int(text)
+
+
+def _float(text):
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text):
+        raise ValueError(text)
+    return float(text)
+
+
+S = str
+TYPES = {
+    "order_items.csv": [("order_id", S), ("line_no", _int), ("product_id", S), ("seller_id", S),
+                        ("shipping_limit_at", _ts), ("price", _float), ("freight_value", _float)],
+    "orders.csv": ORDER_TYPES,
+    "payments.csv": [("order_id", S), ("payment_seq", _int), ("payment_type", S), ("installments", _int),
+                     ("payment_value", _float)],
+    "reviews.csv": [("review_id", S), ("order_id", S), ("score", _int), ("comment_title", S),
+                    ("comment_text", S), ("created_at", _ts), ("answered_at", _ts)],
+    "customers.csv": [("customer_id", S), ("customer_unique_id", S), ("zip_prefix", _int), ("city", S),
+                      ("state", S)],
+    "products.csv": [("product_id", S), ("category", S), ("name_length", _int), ("description_length", _int),
+                     ("photos", _int), ("weight_g", _float), ("length_cm", _float), ("height_cm", _float),
+                     ("width_cm", _float)],
+    "sellers.csv": [("seller_id", S), ("zip_prefix", _int), ("city", S), ("state", S)],
+    "geolocation.csv": [("zip_prefix", _int), ("lat", _float), ("lng", _float), ("city", S), ("state", S)],
+    "product_category_name_translation.csv": [("category", S), ("category_en", S)],
+}
+
+
+def entry_records(content, name):
+    """(header, [(record_no, typed values or None, bad column, bad value)]) of the last
+    entry called ``name`` in a sound archive, else None."""
+    if not sound(content):
+        return None
+    zf = zipfile.ZipFile(io.BytesIO(content), metadata_encoding="utf-8")
+    last = None
+    for info in zf.infolist():
+        if check(info.filename)[1] == name and not info.filename.endswith("/"):
+            last = info
+    if last is None:
+        return None
+    text = zf.read(last).decode("utf-8-sig")
+    recs = [x for x in csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL) if x]
+    if not recs:
+        return [], []
+    header, out = recs[0], []
+    for no, rec in enumerate(recs[1:], start=1):
+        if len(rec) != len(header):
+            out.append((no, None, "*", None))
+            continue
+        cells = dict(zip(header, rec))
+        vals, bad = [], None
+        for col, f in TYPES[name]:
+            raw = cells.get(col)
+            try:
+                vals.append(None if raw is None else f(raw))
+            except ValueError:
+                vals.append(None)
+                bad = bad or (col, raw)
+        out.append((no, None if bad else vals, bad[0] if bad else None, bad[1] if bad else None))
+    return header, out
+
+
+DAILY = ["order_items.csv", "orders.csv", "payments.csv", "reviews.csv"]
+TABLE_OF = {"order_items.csv": "order_lines", "orders.csv": "shop_orders", "payments.csv": "payments",
+            "reviews.csv": "reviews"}
+
+
+def quarantine(tables_dir):
+    out = []
+    for r in feed_rows(tables_dir):
+        for name in DAILY:
+            got = entry_records(r["content"], name)
+            if got:
+                out += [(r["path"], name, no, col, val) for no, vals, col, val in got[1] if vals is None]
+    return out
+
+
+def ingest_counts(tables_dir):
+    out = []
+    for r in feed_rows(tables_dir):
+        d = real_date(key_of(r["path"]))
+        if not name_of(r["path"]).endswith(".zip") or d is None:
+            continue
+        for name in DAILY:
+            got = entry_records(r["content"], name)
+            if got and got[1]:
+                good = sum(1 for x in got[1] if x[1] is not None)
+                out.append((shard_of(r["path"]), d, TABLE_OF[name], good, len(got[1]) - good))
+    return out
+
+
+def reconciliation(tables_dir):
+    out = []
+    for r in feed_rows(tables_dir):
+        if not name_of(r["path"]).endswith(".zip") or not real_date(key_of(r["path"])):
+            continue
+        if not sound(r["content"]):
+            continue
+        good = {}
+        for name in ("orders.csv", "order_items.csv", "payments.csv"):
+            got = entry_records(r["content"], name)
+            good[name] = [v for _, v, _, _ in (got[1] if got else []) if v is not None]
+        orders = {v[0] for v in good["orders.csv"]}
+        items, paid = {}, {}
+        for v in good["order_items.csv"]:
+            items[v[0]] = items.get(v[0], 0.0) + v[5] + (v[6] or 0.0)
+        for v in good["payments.csv"]:
+            paid[v[0]] = paid.get(v[0], 0.0) + (v[4] or 0.0)
+        out.append((r["path"], len(orders), sum(1 for o in orders if o not in items),
+                    sum(1 for o in items if o not in orders),
+                    sum(1 for o in orders if abs(paid.get(o, 0.0) - items.get(o, 0.0)) > 0.01)))
+    return out
+
+
+DECLARED = {name: [c for c, _ in cols] for name, cols in TYPES.items()}
+
+
+def header_check(tables_dir):
+    out = []
+    for r in feed_rows(tables_dir):
+        for name, declared in DECLARED.items():
+            if not sound(r["content"]):
+                continue
+            zf = zipfile.ZipFile(io.BytesIO(r["content"]), metadata_encoding="utf-8")
+            last = None
+            for info in zf.infolist():
+                if check(info.filename)[1] == name and not info.filename.endswith("/"):
+                    last = info
+            if last is None:
+                continue
+            text = zf.read(last).decode("utf-8-sig")
+            header = next(csv.reader(io.StringIO(text, newline="")), [])
+            missing = [c for c in declared if c not in header]
+            extra = [c for c in header if c not in declared]
+            if missing:
+                status = "missing_columns"
+            elif extra:
+                status = "extra_columns"
+            elif header != declared:
+                status = "reordered"
+            else:
+                status = "match"
+            out.append((r["path"], name, status, ",".join(missing), ",".join(extra)))
+    return out
+
+
+def snapshot_refresh(tables_dir):
+    stats = {}
+    for r in feed_rows(tables_dir):
+        n = name_of(r["path"])
+        if n not in [f"{s}.zip" for s in SNAPS] or r["length"] == 0:
+            continue
+        key = n[:-4]
+        files, rows, bad = stats.get(key, (0, 0, 0))
+        if sound(r["content"]):
+            files += 1
+            got = entry_records(r["content"], f"{key}.csv")
+            if got:
+                good = sum(1 for x in got[1] if x[1] is not None)
+                rows, bad = rows + good, bad + len(got[1]) - good
+        stats[key] = (files, rows, bad)
+    return [(k, *v) for k, v in stats.items()]
+
+
+def snapshot_customers(tables_dir):
+    rows = []
+    for r in feed_rows(tables_dir):
+        if name_of(r["path"]) == "customers.zip":
+            got = entry_records(r["content"], "customers.csv")
+            if got:
+                rows += [v for _, v, _, _ in got[1] if v is not None]
+    return rows
+
+
+def change_capture(tables_dir):
+    snap = {}
+    for v in snapshot_customers(tables_dir):
+        snap.setdefault(v[0], set()).add(tuple(v[1:]))
+    cur = {r["customer_id"]: (r["customer_unique_id"], r["zip_prefix"], r["city"], r["state"])
+           for r in pq.read_table(f"{tables_dir}/buyers.parquet").to_pylist()}
+    out = []
+    for k in set(snap) | set(cur):
+        if k in snap and len(snap[k]) >= 2:
+            out.append((k, "conflict", None))
+        elif k not in cur:
+            out.append((k, "added", None))
+        elif k not in snap:
+            out.append((k, "removed", None))
+        else:
+            (s,) = snap[k]
+            cols = [c for c, a, b in zip(["customer_unique_id", "zip_prefix", "city", "state"], s, cur[k]) if a != b]
+            if cols:
+                out.append((k, "changed", ",".join(cols)))
+    return out
+
+
+def redelivery(tables_dir):
+    def version(v):
+        v = list(v)
+        v[2] = v[2].strip().lower() if v[2] is not None else None
+        return tuple(v)
+
+    stats = {}
+    for r in pq.read_table(f"{tables_dir}/shop_orders.parquet").to_pylist():
+        v = version([r[c] for c, _ in ORDER_TYPES])
+        lake, feed, vs = stats.get(v[0], (0, 0, set()))
+        stats[v[0]] = (lake + 1, feed, vs | {v})
+    for row in orders_load(tables_dir):
+        v = version(row[:8])
+        lake, feed, vs = stats.get(v[0], (0, 0, set()))
+        stats[v[0]] = (lake, feed + 1, vs | {v})
+    return [(k, a, b, len(vs)) for k, (a, b, vs) in stats.items() if len(vs) >= 2]
+
+
+def _nl(v):
+    """Sort key with nulls lowest."""
+    return (v is not None, v)
+
+
+def upsert(tables_dir):
+    cols = [c for c, _ in ORDER_TYPES]
+    best = {}
+
+    def offer(row, is_feed, feed_date, path):
+        row = dict(zip(cols, row))
+        row["order_status"] = row["order_status"].strip().lower() if row["order_status"] is not None else None
+        key = (is_feed, _nl(feed_date), _nl(path), _nl(row["order_status"]), _nl(row["purchased_at"]),
+               _nl(row["approved_at"]), _nl(row["carrier_at"]), _nl(row["delivered_at"]),
+               _nl(row["customer_id"]), _nl(row["estimated_delivery"]))
+        if row["order_id"] not in best or key > best[row["order_id"]][0]:
+            best[row["order_id"]] = (key, row, "feed" if is_feed else "lake", feed_date)
+
+    for r in pq.read_table(f"{tables_dir}/shop_orders.parquet").to_pylist():
+        offer([r[c] for c in cols], 0, None, None)
+    for row in orders_load(tables_dir):
+        offer(row[:8], 1, row[8], row[9])
+    return [(*[row[c] for c in cols], src, fd) for _, row, src, fd in best.values()]
+
+
+def scd2(tables_dir):
+    as_of = max(r["modification_time"] for r in feed_rows(tables_dir)
+                if name_of(r["path"]) == "customers.zip" and sound(r["content"]))
+    snap = {}
+    for v in snapshot_customers(tables_dir):
+        attrs = tuple(v[1:])
+        if v[0] not in snap or tuple(map(_nl, attrs)) > tuple(map(_nl, snap[v[0]])):
+            snap[v[0]] = attrs
+    start = dt.datetime(2021, 3, 1)
+    out = []
+    cur = {r["customer_id"]: (r["customer_unique_id"], r["zip_prefix"], r["city"], r["state"])
+           for r in pq.read_table(f"{tables_dir}/buyers.parquet").to_pylist()}
+    for k in set(cur) | set(snap):
+        if k in cur and k in snap and cur[k] == snap[k]:
+            out.append((k, *cur[k], start, None, True))
+            continue
+        if k in cur:
+            out.append((k, *cur[k], start, as_of, False))
+        if k in snap:
+            out.append((k, *snap[k], as_of, None, True))
+    return out
