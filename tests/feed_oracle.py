@@ -495,3 +495,74 @@ def scd2(tables_dir):
         if k in snap:
             out.append((k, *snap[k], as_of, None, True))
     return out
+
+
+def extracted(tables_dir):
+    out = []
+    for r in feed_rows(tables_dir):
+        if not name_of(r["path"]).endswith(".zip") or r["length"] == 0 or not sound(r["content"]):
+            continue
+        zf = zipfile.ZipFile(io.BytesIO(r["content"]), metadata_encoding="utf-8")
+        last = {}
+        for info in zf.infolist():
+            if not info.filename.endswith("/"):
+                last[check(info.filename)[1]] = info
+        folder = r["path"][:-4]
+        out += [(f"{folder}/{rel}", zf.read(info)) for rel, info in last.items()]
+    return out
+
+
+def stream_sales(tables_dir):
+    days = {}
+    for r in feed_rows(tables_dir):
+        d = real_date(key_of(r["path"]))
+        if not name_of(r["path"]).endswith(".zip") or d is None:
+            continue
+        o = entry_records(r["content"], "orders.csv")
+        i = entry_records(r["content"], "order_items.csv")
+        if o is None and i is None:
+            continue
+        ids, n, v = days.get(d, (set(), 0, 0.0))
+        ids = ids | {x[1][0] for x in (o[1] if o else []) if x[1] is not None}
+        good_items = [x[1] for x in (i[1] if i else []) if x[1] is not None]
+        days[d] = (ids, n + len(good_items), v + sum(x[5] for x in good_items))
+    return [(d, len(ids), n, v) for d, (ids, n, v) in days.items()]
+
+
+def stream_late(tables_dir):
+    days = {}
+    for row in orders_load(tables_dir):
+        fd, p = row[8], row[3].date()
+        n, late, mx = days.get(fd, (0, 0, None))
+        lag = (fd - p).days
+        if lag > 0:
+            late += 1
+            mx = lag if mx is None else max(mx, lag)
+        days[fd] = (n + 1, late, mx)
+    return [(d, *v) for d, v in days.items()]
+
+
+def stream_quality(tables_dir):
+    days = {}
+    for path, key, status, n, u in error_report(tables_dir):
+        mt = next(r["modification_time"] for r in feed_rows(tables_dir) if r["path"] == path)
+        f, ok, bad, uns = days.get(mt.date(), (0, 0, 0, 0))
+        days[mt.date()] = (f + 1, ok + (status == "ok"), bad + (status == "corrupt"), uns + (status == "unsafe_path"))
+    return [(d, *v) for d, v in days.items()]
+
+
+def stream_dedup(tables_dir):
+    best = {}
+    mtimes = {r["path"]: r["modification_time"] for r in feed_rows(tables_dir)}
+    for r in feed_rows(tables_dir):
+        d = real_date(key_of(r["path"]))
+        if not name_of(r["path"]).endswith(".zip") or d is None:
+            continue
+        got = entry_records(r["content"], "orders.csv")
+        for no, vals, _, _ in (got[1] if got else []):
+            if vals is None:
+                continue
+            key = (mtimes[r["path"]], r["path"], no)
+            if vals[0] not in best or key < best[vals[0]][0]:
+                best[vals[0]] = (key, (*vals, d, r["path"]))
+    return [v for _, v in best.values()]
