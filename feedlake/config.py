@@ -44,13 +44,17 @@ def cut_lineage(df):
     return df.checkpoint(eager=True)
 
 
-# Largest side, by the optimizer's size estimate, that a job broadcasts itself.
+# Largest side, in estimated in-memory bytes, that a job broadcasts itself.
 BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Parquet estimates are compressed file sizes; rows in memory take several times more.
+DECOMPRESSION_FACTOR = 4
 
 
 def estimated_bytes(df) -> int:
-    """The optimizer's size estimate of ``df`` (an upper bound for file scans)."""
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    """In-memory size bound of ``df``: the optimizer's estimate (file bytes for
+    scans, propagated through the plan) times :data:`DECOMPRESSION_FACTOR`."""
+    stats = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return stats * DECOMPRESSION_FACTOR
 
 
 def broadcast_if_small(df, limit: int = BROADCAST_LIMIT_BYTES):
