@@ -118,3 +118,24 @@ def header_check(feed: DataFrame) -> DataFrame:
     return headers.select("archive_path", "entry_name", status.alias("status"),
                           F.array_join(missing, ",").alias("missing"),
                           F.array_join(extra, ",").alias("extra"))
+
+
+def quarantine_summary(feed: DataFrame, entry_names: list[str]) -> DataFrame:
+    """Rejected records of the named entries, summarised per table, column and problem.
+
+    ``problem`` is ``wrong_field_count`` (column ``*``) or ``unparsable``;
+    with the number of records and archives affected, the first archive and
+    the smallest offending text as an example.  One pass over the archives.
+    """
+    raw = raw_records(feed, entry_names)
+    parts = [quarantine(type_records(raw, n)).withColumn("table_name", F.lit(ENTRY_TABLES[n]))
+             for n in entry_names]
+    bad = parts[0]
+    for p in parts[1:]:
+        bad = bad.unionByName(p)
+    problem = F.when(F.col("column_name") == "*", "wrong_field_count").otherwise("unparsable")
+    return (bad.groupBy("table_name", "column_name", problem.alias("problem"))
+            .agg(F.count(F.lit(1)).alias("n_records"),
+                 F.count_distinct("archive_path").alias("n_archives"),
+                 F.min("archive_path").alias("first_archive"),
+                 F.min("raw_value").alias("example_value")))
