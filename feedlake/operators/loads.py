@@ -82,12 +82,16 @@ def quarantine(typed: DataFrame) -> DataFrame:
         F.col("bad_column").alias("column_name"), F.col("bad_value").alias("raw_value"))
 
 
-def load_table(feed: DataFrame, entry_name: str, daily: bool = True) -> DataFrame:
-    """Typed good rows of one entry out of all sound (daily) archives.
+def load_table(feed: DataFrame, entry_name: str, daily: bool = True,
+               keys: list[str] | None = None) -> DataFrame:
+    """Typed good rows of one entry out of all sound (daily) archives, or of the
+    deliveries named in ``keys`` (filtered before any archive is opened).
 
     Columns: the table's declared columns, ``feed_date`` and ``archive_path``.
     """
     source = daily_archives(feed) if daily else feed
+    if keys is not None:
+        source = source.where(delivery_key("path").isin(list(keys)))
     typed = type_records(raw_records(source, [entry_name]), entry_name)
     return good_rows(typed, ENTRY_TABLES[entry_name], ("feed_date", "archive_path"))
 
