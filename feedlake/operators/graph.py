@@ -93,15 +93,17 @@ def min_label_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     right = cut_lineage(right)
     # Label tables have one row per vertex of a side; broadcast them when that
     # is provably small, so a seller with a huge share of edges is not one task.
-    small = broadcast_if_small(right) is not right
+    small_right = broadcast_if_small(right) is not right
+    left_ids = e.select(F.col("left").alias("id")).distinct()
+    small_left = broadcast_if_small(left_ids) is not left_ids
 
-    def side(df):
+    def side(df, small):
         return F.broadcast(df) if small else df
 
     for i in range(max_iter):
-        left = (e.join(side(right.withColumnRenamed("id", "right")), "right")
+        left = (e.join(side(right.withColumnRenamed("id", "right"), small_right), "right")
                 .groupBy(F.col("left").alias("id")).agg(F.min("label").alias("label")))
-        new_right = (e.join(side(left.withColumnRenamed("id", "left")), "left")
+        new_right = (e.join(side(left.withColumnRenamed("id", "left"), small_left), "left")
                      .groupBy(F.col("right").alias("id")).agg(F.min("label").alias("label")))
         new_right = cut_lineage(new_right)
         changed = (new_right.join(right.withColumnRenamed("label", "old"), "id")
@@ -109,7 +111,7 @@ def min_label_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
         right = new_right
         if changed == 0:
             break
-    left = (e.join(side(right.withColumnRenamed("id", "right")), "right")
+    left = (e.join(side(right.withColumnRenamed("id", "right"), small_right), "right")
             .groupBy(F.col("left").alias("id")).agg(F.min("label").alias("label")))
     return (left.select(F.lit("left").alias("side"), "id", "label")
             .unionByName(right.select(F.lit("right").alias("side"), "id", "label")))
