@@ -16,10 +16,10 @@ Modules are plain functions over DataFrames:
 * ``plans``     -- the named jobs, each a function of (spark, tables_dir).
 """
 
+from pyspark import cloudpickle as _cloudpickle
+
 __version__ = "0.1.0"
 
 # Functions that run inside Python workers (archive readers and writers) are
 # shipped by value, so executors need no installed copy of this package.
-from pyspark import cloudpickle as _cloudpickle  # noqa: E402
-
 _cloudpickle.register_pickle_by_value(__import__(__name__))
