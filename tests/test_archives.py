@@ -1,4 +1,7 @@
-"""Archive scanning, status, duplicates and safe extraction on hand-built archives."""
+"""Archive scanning, status, duplicates and safe extraction on hand-built archives.
+
+The archives, including the damaged and unsafe ones, are made up for the tests.
+"""
 
 import os
 import zipfile

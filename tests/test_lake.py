@@ -1,4 +1,4 @@
-"""Day-partitioned lake tables: writes, reruns, single-day and range reads."""
+"""Day-partitioned lake tables: writes, reruns, single-day and range reads (rows made up for the tests)."""
 
 import datetime as dt
 
