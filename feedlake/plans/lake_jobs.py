@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,29 +17,31 @@ SCAN_DAY = "2022-06-01"
 RANGE_START, RANGE_END = "2022-11-01", "2022-11-30"
 
 
-def _source_tag(tables_dir: str, name: str) -> str:
+# Lakes built by this process: (shared folder, source table, its size and time) -> lake root.
+_BUILT: dict[tuple, str] = {}
+
+
+def _source_stamp(tables_dir: str, name: str) -> tuple:
     path = f"{tables_dir}/{name}.parquet"
-    stamp = ""
     if os.path.exists(path):
         st = os.stat(path)
-        stamp = f"{st.st_size}-{st.st_mtime_ns}"
-    return hashlib.sha1(f"{os.path.abspath(path)}|{stamp}".encode()).hexdigest()[:16]
+        return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
+    return (path,)
 
 
 def daily_orders_lake(spark: SparkSession, tables_dir: str) -> str:
     """Lake root holding ``shop_orders`` partitioned by purchase day.
 
-    Built once per source table (under the shared checkpoint folder) and
-    reused by later reads; a completed build leaves a ``_BUILT`` marker.
+    Built once per source table and process, into a fresh folder under the
+    shared checkpoint folder (so concurrent builders never write one table),
+    and reused by later reads in the same process.
     """
-    root = f"{shared_root(spark)}/feedlake/lake-{_source_tag(tables_dir, 'shop_orders')}"
-    marker = f"{lake.daily_path(root, 'shop_orders')}/_BUILT"
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(marker)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    key = (shared_root(spark), *_source_stamp(tables_dir, "shop_orders"))
+    if key not in _BUILT:
+        root = fresh_dir(spark, "lake")
         lake.write_days(table(spark, tables_dir, "shop_orders"), root, "shop_orders", "purchased_at")
-        fs.create(jvm_path, True).close()
-    return root
+        _BUILT[key] = root
+    return _BUILT[key]
 
 
 def daily_partition_write(spark: SparkSession, tables_dir: str) -> DataFrame:
