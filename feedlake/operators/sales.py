@@ -167,8 +167,9 @@ def payment_type_mix(payments: DataFrame) -> DataFrame:
     per_type = payments.groupBy("payment_type").agg(
         F.count("*").alias("n_payments"), F.countDistinct("order_id").alias("n_orders"),
         F.sum("payment_value").alias("total_value"))
-    w = Window.partitionBy()
-    return per_type.withColumn("value_share", F.col("total_value") / F.sum("total_value").over(w))
+    # The grand total is a scalar subquery, evaluated once and used as a constant.
+    total = payments.select(F.sum("payment_value")).scalar()
+    return per_type.withColumn("value_share", F.col("total_value") / total)
 
 
 def payment_order_reconciliation(orders: DataFrame, lines: DataFrame, payments: DataFrame,
