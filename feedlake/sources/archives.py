@@ -64,11 +64,9 @@ def landing_reader(spark: SparkSession, streaming: bool = False):
 
 def as_feed(df: DataFrame) -> DataFrame:
     """Rename a ``binaryFile`` listing to the feed's column names."""
-    return df.select(
-        "path",
-        F.to_timestamp_ntz(F.date_format("modificationTime", "yyyy-MM-dd HH:mm:ss.SSSSSS"))
-        .alias("modification_time"),
-        "length", "content")
+    # The file time as a wall-clock time in the session's zone, like the feed table's.
+    return df.select("path", F.col("modificationTime").cast("timestamp_ntz").alias("modification_time"),
+                     "length", "content")
 
 
 def read_landing(spark: SparkSession, glob: str) -> DataFrame:
