@@ -364,3 +364,46 @@ def read_headers(feed: DataFrame, entry_names: list[str]) -> DataFrame:
 
 _HEADER_ARROW = pa.schema([("archive_path", pa.string()), ("entry_name", pa.string()),
                            ("header", pa.list_(pa.string()))])
+
+
+STATUS_SCHEMA = T.StructType([
+    T.StructField("archive_path", T.StringType()),
+    T.StructField("modification_time", T.TimestampNTZType()),
+    T.StructField("status", T.StringType()),
+    T.StructField("n_entries", T.LongType()),
+])
+_STATUS_ARROW = pa.schema([("archive_path", pa.string()), ("modification_time", pa.timestamp("us")),
+                           ("status", pa.string()), ("n_entries", pa.int64())])
+
+
+def archive_status_rows(feed: DataFrame) -> DataFrame:
+    """One status row per file, decided inside the reading task: ``corrupt`` (no
+    readable central directory), ``unsafe_path`` or ``ok``.
+
+    The same rule as :func:`feedlake.operators.entries.archive_status`, in one
+    row per archive, for streaming queries that aggregate statuses further
+    (a stream cannot chain two aggregations in update mode).
+    """
+
+    def run(batches):
+        rows = []
+        for batch in batches:
+            paths = batch.column("path").to_pylist()
+            mtimes = batch.column("modification_time")
+            contents = batch.column("content")
+            for i, path in enumerate(paths):
+                zf, _ = _open(contents[i].as_py())
+                mt = mtimes[i].cast(pa.timestamp("us")).as_py()
+                if zf is None:
+                    rows.append((path, mt, "corrupt", None))
+                    continue
+                infos = zf.infolist()
+                unsafe = any(not normalize_entry(info.filename)[0] for info in infos)
+                rows.append((path, mt, "unsafe_path" if unsafe else "ok", len(infos)))
+            if len(rows) >= _OUT_BATCH:
+                yield _rows_to_batch(rows, _STATUS_ARROW)
+                rows = []
+        if rows:
+            yield _rows_to_batch(rows, _STATUS_ARROW)
+
+    return feed.select("path", "modification_time", "content").mapInArrow(run, STATUS_SCHEMA)
