@@ -84,3 +84,14 @@ def test_extract_is_safe_complete_and_idempotent(spark, tmp_root):
     # A rerun overwrites with the same bytes.
     again = {r.relative_path for r in extract.extract(feed, out).collect() if r.status == "written"}
     assert again == written
+
+
+def test_unreadable_archives_report_or_fail(spark, tmp_root):
+    import pytest
+
+    feed = _store(tmp_root)
+    assert entries.archive_entries(feed).count() > 0
+    with pytest.raises(Exception, match="unreadable archive"):
+        entries.archive_entries(feed, on_error="fail").collect()
+    ok_only = entries.archive_entries(feed, keys=["2023-01-01", "2023-01-02"], on_error="fail")
+    assert {r.delivery_key for r in ok_only.collect()} == {"2023-01-01", "2023-01-02"}
