@@ -17,6 +17,7 @@ import zipfile
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,10 +84,16 @@ def pack(lines: DataFrame, headers: dict[str, str], root: str, partitions: int |
             state.update(zf=None, stream=None, tmp=None, key=None)
 
         for batch in batches:
-            keys = batch.column("delivery_key").to_pylist()
-            entries = batch.column("entry_name").to_pylist()
-            texts = batch.column("line").to_pylist()
-            for key, entry, text in zip(keys, entries, texts):
+            if batch.num_rows == 0:
+                continue
+            keys, entries, texts = (batch.column(c) for c in ("delivery_key", "entry_name", "line"))
+            # Rows arrive sorted by (key, entry): cut the batch into runs of one
+            # entry of one archive and write each run with a single call.
+            changed = pc.or_(pc.not_equal(keys.slice(1), keys.slice(0, len(keys) - 1)),
+                             pc.not_equal(entries.slice(1), entries.slice(0, len(entries) - 1)))
+            starts = [0] + [i + 1 for i in pc.indices_nonzero(changed).to_pylist()] + [batch.num_rows]
+            for a, b in zip(starts[:-1], starts[1:]):
+                key, entry = keys[a].as_py(), entries[a].as_py()
                 if key != state["key"]:
                     close_archive()
                     final = f"{base}/{key}.zip"
@@ -102,8 +109,9 @@ def pack(lines: DataFrame, headers: dict[str, str], root: str, partitions: int |
                     state["fh"] = state["zf"].open(info, "w", force_zip64=True)
                     state["fh"].write((hdrs[entry] + "\n").encode("utf-8"))
                     state["entry"] = entry
-                state["fh"].write((text + "\n").encode("utf-8"))
-                state["count"] += 1
+                run = texts.slice(a, b - a).to_pylist()
+                state["fh"].write(("\n".join(run) + "\n").encode("utf-8"))
+                state["count"] += b - a
             if len(out_rows) >= 1024:
                 yield pa.RecordBatch.from_pylist(out_rows, schema=_PACK_ARROW)
                 out_rows.clear()
