@@ -86,7 +86,8 @@ def min_label_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
 
     Alternating min-label propagation: each left vertex takes the smallest
     label of its right neighbours, then each right vertex the smallest label of
-    its left neighbours, until no label changes.  Returns (side, id, label).
+    its left neighbours and then its label's own label (pointer jumping), until
+    no label changes.  Returns (side, id, label).
     """
     e = cut_lineage(edges.select("left", "right").distinct())
     right = e.select(F.col("right").alias("id")).distinct().withColumn("label", F.col("id"))
@@ -105,7 +106,12 @@ def min_label_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
                 .groupBy(F.col("left").alias("id")).agg(F.min("label").alias("label")))
         new_right = (e.join(side(left.withColumnRenamed("id", "left"), small_left), "left")
                      .groupBy(F.col("right").alias("id")).agg(F.min("label").alias("label")))
-        new_right = cut_lineage(new_right)
+        # Pointer jumping: a vertex also takes its label's label, which is in the
+        # same component and never larger, so long chains shrink geometrically.
+        jump = new_right.select(F.col("id").alias("label"), F.col("label").alias("jumped"))
+        new_right = cut_lineage(
+            new_right.join(side(jump, small_right), "label", "left")
+            .select("id", F.least("label", F.coalesce("jumped", "label")).alias("label")))
         changed = (new_right.join(right.withColumnRenamed("label", "old"), "id")
                    .where(F.col("label") != F.col("old")).limit(1).count())
         right = new_right
