@@ -95,3 +95,14 @@ def test_unreadable_archives_report_or_fail(spark, tmp_root):
         entries.archive_entries(feed, on_error="fail").collect()
     ok_only = entries.archive_entries(feed, keys=["2023-01-01", "2023-01-02"], on_error="fail")
     assert {r.delivery_key for r in ok_only.collect()} == {"2023-01-01", "2023-01-02"}
+
+
+def test_in_task_status_agrees_with_spark_status(spark, tmp_root, sf01):
+    from feedlake.plans.common import feed
+    from feedlake.sources.archives import archive_status_rows
+
+    for f in (_store(tmp_root), feed(spark, sf01)):
+        zips = entries.zip_files(f)
+        spark_side = {(r.archive_path, r.status) for r in entries.archive_status(f).collect()}
+        in_task = {(r.archive_path, r.status) for r in archive_status_rows(zips).collect()}
+        assert spark_side == in_task
