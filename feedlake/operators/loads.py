@@ -79,7 +79,7 @@ def quarantine(typed: DataFrame) -> DataFrame:
     """Where and why each bad record was rejected."""
     return typed.where(F.col("is_bad")).select(
         "archive_path", "entry_name", "record_no",
-        F.col("bad_column").alias("column_name"), F.col("bad_value").alias("raw_value"))
+        F.col("bad_column").alias("column_name"), F.col("bad_value").alias("raw_value"), "feed_date")
 
 
 def load_table(feed: DataFrame, entry_name: str, daily: bool = True,

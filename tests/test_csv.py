@@ -110,3 +110,26 @@ def test_record_numbers_survive_block_streaming_and_fallback(spark, tmp_root, mo
     assert [(r.record_no, r.column_name) for r in loads.quarantine(typed).collect()] == [(1500, "*")]
     got = {r.record_no: r.order_id for r in typed.where("NOT is_bad").collect()}
     assert got == {i: f"o{i}" for i in range(1, 2001) if i != 1500}
+
+
+def test_ingest_rerun_replaces_only_its_days(spark, tmp_root):
+    from feedlake.operators import ingest
+    from feedlake.sources import lake
+
+    def order(i, day, ts=None):
+        return f'"{i}","c","created","{ts or day + " 10:00:00"}",,,,"{day}"'
+
+    first = os.path.join(tmp_root, "first")
+    write(first, "s/2023-01-01.zip", zip_bytes([("orders.csv", orders_csv([order("a", "2023-01-01")]))]))
+    write(first, "s/2023-01-02.zip", zip_bytes([("orders.csv", orders_csv(
+        [order("b", "2023-01-02"), order("bad", "2023-01-02", "N/A")]))]))
+    out = os.path.join(tmp_root, "lake")
+    ingest.ingest_daily(read_landing(spark, f"{first}/*/*.zip"), out).collect()
+    again = os.path.join(tmp_root, "again")
+    write(again, "s/2023-01-01.zip", zip_bytes([("orders.csv", orders_csv([order("a2", "2023-01-01")]))]))
+    report = ingest.ingest_daily(read_landing(spark, f"{again}/*/*.zip"), out).collect()
+    assert [(r.table_name, r.n_rows, r.n_bad) for r in report] == [("shop_orders", 1, 0)]
+    orders = {(r.order_id, r.feed_date.day) for r in spark.read.parquet(lake.daily_path(out, "shop_orders")).collect()}
+    assert orders == {("a2", 1), ("b", 2)}
+    bad = spark.read.parquet(lake.daily_path(out, "quarantine")).collect()
+    assert [(r.record_no, r.column_name, r.feed_date.day) for r in bad] == [(2, "purchased_at", 2)]
