@@ -12,7 +12,6 @@ Nested archives are written as ordinary files, never opened.
 
 from __future__ import annotations
 
-import io
 import re
 import zipfile
 from collections.abc import Iterator
@@ -24,6 +23,7 @@ from pyspark.sql import types as T
 
 from feedlake.functions.paths import normalize_entry
 from feedlake.operators.entries import zip_files
+from feedlake.sources.archives import archives_in, source_columns
 from feedlake.sources.storage import filesystem, write_atomically
 
 EXTRACT_SCHEMA = T.StructType([
@@ -46,24 +46,22 @@ def archive_folder(path: str) -> str:
     return rel[:-4] if rel.endswith(".zip") else rel
 
 
-def _plan(content: bytes) -> tuple[list[str], dict[str, zipfile.ZipInfo], zipfile.ZipFile | None, str | None]:
-    """(directories, last file entry per path, open archive, error) of one archive."""
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content), metadata_encoding="utf-8")
-    except Exception as exc:
-        return [], {}, None, f"not a readable zip: {type(exc).__name__}: {exc}"
+def _plan(zf: zipfile.ZipFile | None, error: str | None) -> tuple[list[str], dict[str, zipfile.ZipInfo], str | None]:
+    """(directories, last file entry per path, error) of one opened archive."""
+    if zf is None:
+        return [], {}, f"not a readable zip: {error}"
     dirs: list[str] = []
     files: dict[str, zipfile.ZipInfo] = {}
     for idx, info in enumerate(zf.infolist()):
         safe, rel = normalize_entry(info.filename)
         if not safe:
-            return [], {}, None, f"unsafe entry name at index {idx}: {info.filename}"
+            return [], {}, f"unsafe entry name at index {idx}: {info.filename}"
         if info.filename.endswith("/"):
             if rel:
                 dirs.append(rel)
         else:
             files[rel] = info
-    return dirs, files, zf, None
+    return dirs, files, None
 
 
 def extract(feed: DataFrame, root: str, with_content: bool = False) -> DataFrame:
@@ -73,7 +71,8 @@ def extract(feed: DataFrame, root: str, with_content: bool = False) -> DataFrame
     the bytes written) and one ``rejected`` row per unsound archive with the
     reason.  The files are written when the result is evaluated; evaluate it once.
     """
-    archives = zip_files(feed).select("path", "content")
+    archives = zip_files(feed)
+    archives = archives.select(*source_columns(archives))
     keep = bool(with_content)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,10 +80,8 @@ def extract(feed: DataFrame, root: str, with_content: bool = False) -> DataFrame
         fs.create_dir(base, recursive=True)
         for batch in batches:
             rows = []
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                dirs, files, zf, err = _plan(contents[i].as_py())
+            for _, path, zf, error in archives_in(batch):
+                dirs, files, err = _plan(zf, error)
                 if err is not None:
                     rows.append({"archive_path": path, "relative_path": None, "size": None,
                                  "content": None, "status": "rejected", "error": err})

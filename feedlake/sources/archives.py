@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedlake.functions.paths import normalize_entry
+from feedlake.sources.storage import filesystem
 
 # Arrow rows emitted per output batch by the archive readers.
 _OUT_BATCH = 8192
@@ -69,9 +70,15 @@ def as_feed(df: DataFrame) -> DataFrame:
                      "length", "content")
 
 
-def read_landing(spark: SparkSession, glob: str) -> DataFrame:
-    """Batch listing of delivered files matching ``glob`` (e.g. ``root/*/*``)."""
-    return as_feed(landing_reader(spark).load(glob))
+def read_landing(spark: SparkSession, glob: str, with_content: bool = True) -> DataFrame:
+    """Batch listing of delivered files matching ``glob`` (e.g. ``root/*/*``).
+
+    Without ``with_content`` the listing carries no bytes (Spark does not read
+    the files); the archive readers then open each file by path in their
+    tasks, reading only the parts they need.
+    """
+    feed = as_feed(landing_reader(spark).load(glob))
+    return feed if with_content else feed.drop("content")
 
 
 def _open(content: bytes | None) -> tuple[zipfile.ZipFile | None, str | None]:
@@ -83,6 +90,75 @@ def _open(content: bytes | None) -> tuple[zipfile.ZipFile | None, str | None]:
         return None, f"{type(exc).__name__}: {exc}"
 
 
+class _RandomAccess:
+    """A pyarrow input file as :mod:`zipfile` expects it: a seek before the start
+    raises ``OSError`` (which zipfile handles), not Arrow's error."""
+
+    def __init__(self, handle):
+        self.handle = handle
+
+    def seek(self, offset: int, whence: int = 0) -> int:
+        try:
+            return self.handle.seek(offset, whence)
+        except (pa.ArrowInvalid, ValueError) as exc:
+            raise OSError(str(exc)) from None
+
+    def tell(self) -> int:
+        return self.handle.tell()
+
+    def read(self, n: int | None = -1) -> bytes:
+        return self.handle.read() if n is None or n < 0 else self.handle.read(n)
+
+    def seekable(self) -> bool:
+        return True
+
+    def close(self) -> None:
+        self.handle.close()
+
+
+def _open_path(path: str) -> tuple[zipfile.ZipFile | None, str | None]:
+    """Open an archive in place; only its central directory (and the entries
+    asked for later) are read, not the whole file."""
+    try:
+        fs, local = filesystem(path)
+        handle = _RandomAccess(fs.open_input_file(local))
+    except Exception as exc:
+        return None, f"{type(exc).__name__}: {exc}"
+    try:
+        zf = zipfile.ZipFile(handle, metadata_encoding="utf-8")
+    except Exception as exc:
+        handle.close()
+        return None, f"{type(exc).__name__}: {exc}"
+    zf.feedlake_handle = handle
+    return zf, None
+
+
+def _close(zf: zipfile.ZipFile | None) -> None:
+    if zf is not None:
+        zf.close()
+        handle = getattr(zf, "feedlake_handle", None)
+        if handle is not None:
+            handle.close()
+
+
+def source_columns(feed: DataFrame, *extra: str) -> list[str]:
+    """Columns an archive reader needs: the bytes when the feed carries them,
+    otherwise just the path (each task then opens the file itself)."""
+    return ["path", *extra, *(["content"] if "content" in feed.columns else [])]
+
+
+def archives_in(batch: pa.RecordBatch):
+    """(row index, path, opened archive or None, error) for each file of a batch."""
+    paths = batch.column("path").to_pylist()
+    contents = batch.column("content") if "content" in batch.schema.names else None
+    for i, path in enumerate(paths):
+        zf, err = _open(contents[i].as_py()) if contents is not None else _open_path(path)
+        try:
+            yield i, path, zf, err
+        finally:
+            _close(zf)
+
+
 # --------------------------------------------------------------------------- entries
 
 SCAN_SCHEMA = T.StructType([
@@ -100,10 +176,7 @@ SCAN_SCHEMA = T.StructType([
 def _scan_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows: list[tuple] = []
     for batch in batches:
-        paths = batch.column("path").to_pylist()
-        contents = batch.column("content")
-        for i, path in enumerate(paths):
-            zf, err = _open(contents[i].as_py())
+        for _, path, zf, err in archives_in(batch):
             infos = zf.infolist() if zf is not None else []
             if not infos:
                 # The archive itself: unreadable, or readable with no entry.
@@ -138,9 +211,12 @@ def scan_archives(feed: DataFrame) -> DataFrame:
     position, names decoded as UTF-8, directories and repeated names kept), and
     one row with a null ``entry_index`` for a file that is not a readable ZIP
     (``readable`` false, ``error`` set) or is a ZIP with no entry.  Only the
-    central directory is read; no entry is inflated.
+    central directory is read; no entry is inflated.  When ``feed`` has no
+    ``content`` column (a listing from :func:`read_landing` with
+    ``with_content=False``), each task opens the files by path and reads only
+    their central directories.
     """
-    return feed.select("path", "content").mapInArrow(_scan_batches, SCAN_SCHEMA)
+    return feed.select(*source_columns(feed)).mapInArrow(_scan_batches, SCAN_SCHEMA)
 
 
 # --------------------------------------------------------------------------- CSV entries
@@ -295,11 +371,8 @@ def read_csv_entries(feed: DataFrame, declared: dict[str, list[str]]) -> DataFra
 
     def run(batches):
         for batch in batches:
-            paths = batch.column("path").to_pylist()
             mtimes = batch.column("modification_time")
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                zf, _ = _open(contents[i].as_py())
+            for i, path, zf, _ in archives_in(batch):
                 if zf is None:
                     continue
                 latest = _sound_entries(zf)
@@ -323,7 +396,7 @@ def read_csv_entries(feed: DataFrame, declared: dict[str, list[str]]) -> DataFra
                     except (zipfile.BadZipFile, OSError, EOFError):
                         continue
 
-    return feed.select("path", "modification_time", "content").mapInArrow(run, schema)
+    return feed.select(*source_columns(feed, "modification_time")).mapInArrow(run, schema)
 
 
 HEADER_SCHEMA = T.StructType([
@@ -341,10 +414,7 @@ def read_headers(feed: DataFrame, entry_names: list[str]) -> DataFrame:
     def run(batches):
         rows = []
         for batch in batches:
-            paths = batch.column("path").to_pylist()
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                zf, _ = _open(contents[i].as_py())
+            for _, path, zf, _ in archives_in(batch):
                 latest = _sound_entries(zf) if zf is not None else None
                 if not latest:
                     continue
@@ -359,7 +429,7 @@ def read_headers(feed: DataFrame, entry_names: list[str]) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_pylist(rows, schema=_HEADER_ARROW)
 
-    return feed.select("path", "content").mapInArrow(run, HEADER_SCHEMA)
+    return feed.select(*source_columns(feed)).mapInArrow(run, HEADER_SCHEMA)
 
 
 _HEADER_ARROW = pa.schema([("archive_path", pa.string()), ("entry_name", pa.string()),
@@ -388,11 +458,8 @@ def archive_status_rows(feed: DataFrame) -> DataFrame:
     def run(batches):
         rows = []
         for batch in batches:
-            paths = batch.column("path").to_pylist()
             mtimes = batch.column("modification_time")
-            contents = batch.column("content")
-            for i, path in enumerate(paths):
-                zf, _ = _open(contents[i].as_py())
+            for i, path, zf, _ in archives_in(batch):
                 mt = mtimes[i].cast(pa.timestamp("us")).as_py()
                 if zf is None:
                     rows.append((path, mt, "corrupt", None))
@@ -406,4 +473,4 @@ def archive_status_rows(feed: DataFrame) -> DataFrame:
         if rows:
             yield _rows_to_batch(rows, _STATUS_ARROW)
 
-    return feed.select("path", "modification_time", "content").mapInArrow(run, STATUS_SCHEMA)
+    return feed.select(*source_columns(feed, "modification_time")).mapInArrow(run, STATUS_SCHEMA)

@@ -106,3 +106,30 @@ def test_in_task_status_agrees_with_spark_status(spark, tmp_root, sf01):
         spark_side = {(r.archive_path, r.status) for r in entries.archive_status(f).collect()}
         in_task = {(r.archive_path, r.status) for r in archive_status_rows(zips).collect()}
         assert spark_side == in_task
+
+
+def test_listing_only_feed_reads_the_same(spark, tmp_root, sf01):
+    import pyarrow.parquet as pq
+
+    from feedlake.operators import loads
+    from feedlake.sources.archives import archive_status_rows, read_landing
+
+    for r in pq.read_table(f"{sf01}/feed_files.parquet").to_pylist():
+        write(os.path.join(tmp_root, "in"), r["path"], r["content"], r["modification_time"].timestamp())
+    glob = os.path.join(tmp_root, "in", "*", "*", "*")
+    with_bytes, listing = read_landing(spark, glob), read_landing(spark, glob, with_content=False)
+    assert "content" not in listing.columns
+
+    def same(fn):
+        a = sorted(map(tuple, fn(with_bytes).collect()), key=repr)
+        b = sorted(map(tuple, fn(listing).collect()), key=repr)
+        assert a == b and a
+
+    same(entries.archive_status)
+    same(entries.archive_entries)
+    same(lambda f: loads.load_table(f, "orders.csv"))
+    same(loads.header_check)
+    same(lambda f: archive_status_rows(entries.zip_files(f)))
+    a = {r.relative_path: r.content for r in extract.extract(with_bytes, os.path.join(tmp_root, "a"), True).collect()}
+    b = {r.relative_path: r.content for r in extract.extract(listing, os.path.join(tmp_root, "b"), True).collect()}
+    assert a == b and a
