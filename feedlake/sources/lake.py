@@ -159,3 +159,8 @@ def write_table(df: DataFrame, lake: str, table: str) -> str:
     target = table_path(lake, table)
     df.write.mode("overwrite").parquet(target)
     return target
+
+
+def write_snapshot(df: DataFrame, lake: str, name: str) -> str:
+    """Replace the stored snapshot ``name`` (an unknown name raises) with ``df``."""
+    return write_table(df, lake, snapshot_table(name))

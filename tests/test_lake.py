@@ -55,3 +55,13 @@ def test_unknown_snapshot_is_an_error(spark, sf01):
     with pytest.raises(lake.InvalidDeliveryKey):
         lake.read_snapshot(spark, sf01, "orders")
     assert lake.read_snapshot(spark, sf01, "customers").columns[0] == "customer_id"
+
+
+def test_snapshot_write_and_read(spark, tmp_root):
+    df = spark.createDataFrame([("p1", "cama")], "product_id string, category string")
+    lake.write_snapshot(df, tmp_root, "products")
+    assert [tuple(r) for r in lake.read_snapshot(spark, tmp_root, "products").collect()] == [("p1", "cama")]
+    with pytest.raises(lake.InvalidDeliveryKey):
+        lake.write_snapshot(df, tmp_root, "nope")
+    with pytest.raises(lake.DeliveryNotFound):
+        lake.read_snapshot(spark, tmp_root, "sellers")
