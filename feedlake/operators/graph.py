@@ -20,21 +20,34 @@ def order_products(lines: DataFrame) -> DataFrame:
     return lines.select("order_id", "product_id").distinct()
 
 
-def copurchase_pairs(lines: DataFrame, min_orders: int = 1) -> DataFrame:
+def copurchase_pairs(lines: DataFrame, min_orders: int = 1, block_products: int = 1000) -> DataFrame:
     """Unordered product pairs bought in the same order, with the number of such orders.
 
     A product seen in fewer than ``min_orders`` orders cannot be in a pair
     seen that often, so such products are dropped before the self-join
     (an exact prune that also removes most one-off products).
+
+    The self-join is keyed by (order, block of a, block of b): an order with
+    ``k`` products has its products hashed into ``ceil(k / block_products)``
+    blocks, so the pairs of a very large order are spread over many tasks
+    instead of all landing on one.  Ordinary orders have one block and are
+    joined as they are.  Each pair of an order is still produced exactly once.
     """
     op = order_products(lines)
     if min_orders > 1:
         frequent = (op.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
                     .where(F.col("n") >= min_orders).select("product_id"))
         op = op.join(frequent, "product_id", "left_semi")
-    a = op.select("order_id", F.col("product_id").alias("product_a"))
-    b = op.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = (a.join(b, "order_id").where(F.col("product_a") < F.col("product_b"))
+    sizes = op.groupBy("order_id").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(block_products)).cast("int").alias("n_blocks"))
+    blocked = (op.join(sizes, "order_id")
+               .withColumn("blk", F.pmod(F.xxhash64("product_id"), F.col("n_blocks")).cast("int")))
+    others = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    a = blocked.select("order_id", F.col("product_id").alias("product_a"), F.col("blk").alias("ba"),
+                       others.alias("bb"))
+    b = blocked.select("order_id", F.col("product_id").alias("product_b"), F.col("blk").alias("bb"),
+                       others.alias("ba"))
+    pairs = (a.join(b, ["order_id", "ba", "bb"]).where(F.col("product_a") < F.col("product_b"))
              .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
     return pairs.where(F.col("n_orders") >= min_orders)
 
