@@ -111,7 +111,7 @@ def test_in_task_status_agrees_with_spark_status(spark, tmp_root, sf01):
 def test_listing_only_feed_reads_the_same(spark, tmp_root, sf01):
     import pyarrow.parquet as pq
 
-    from feedlake.operators import loads
+    from feedlake.operators import catalog, ingest, loads
     from feedlake.sources.archives import archive_status_rows, read_landing
 
     for r in pq.read_table(f"{sf01}/feed_files.parquet").to_pylist():
@@ -130,6 +130,9 @@ def test_listing_only_feed_reads_the_same(spark, tmp_root, sf01):
     same(lambda f: loads.load_table(f, "orders.csv"))
     same(loads.header_check)
     same(lambda f: archive_status_rows(entries.zip_files(f)))
+    same(lambda f: catalog.delivery_audit(f, "2023-01-20", "2023-02-28"))
+    same(lambda f: catalog.feed_gaps(f, "2023-01-20", "2023-02-28"))
+    same(lambda f: ingest.ingest_daily(f, os.path.join(tmp_root, f"lake-{len(f.columns)}")))
     a = {r.relative_path: r.content for r in extract.extract(with_bytes, os.path.join(tmp_root, "a"), True).collect()}
     b = {r.relative_path: r.content for r in extract.extract(listing, os.path.join(tmp_root, "b"), True).collect()}
     assert a == b and a
