@@ -19,10 +19,15 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.config import estimated_bytes
 from feedlake.schemas import SNAPSHOTS
 
 _DAY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
+# Below this estimated input size a day-partitioned write hashes days over
+# tasks; above it, it rebalances with skew splitting.
+SMALL_WRITE_BYTES = 1 << 30
+
 
 class DeliveryNotFound(LookupError):
     """A well-formed day or known snapshot with nothing stored for it."""
@@ -77,10 +82,15 @@ def write_days(df: DataFrame, lake: str, table: str, day: Column | str | None =
         F.when(F.col("feed_date").isNull(), F.raise_error(F.lit("feed_date is null: a row has no day")))
         .otherwise(F.col("feed_date")).cast("date"))
     target = daily_path(lake, table)
-    # An explicit count keeps the days spread over the cluster's tasks even when
-    # the input is small; AQE still splits a day that is too big for one task.
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    writer = checked.hint("rebalance", n, "feed_date").write.partitionBy("feed_date")
+    if estimated_bytes(df) < SMALL_WRITE_BYTES:
+        # Small input: even the largest day fits one task, so hash days over n
+        # tasks (AQE would fold a rebalance of so little data into one writer).
+        spread = checked.repartition(n, "feed_date")
+    else:
+        # Large input: AQE rebalances by day and splits a day too big for one task.
+        spread = checked.hint("rebalance", n, "feed_date")
+    writer = spread.write.partitionBy("feed_date")
     if _existing(df.sparkSession, [target]):
         # Replace only the days present; the commit moves each written day into place.
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
