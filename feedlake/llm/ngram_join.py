@@ -14,7 +14,9 @@ sets are folded into one first, so copies never multiply work.  Then:
    scrambled shingle; a group's row in the matrix is the union of its tokens.
 3. *Bound.*  A set is compared with a group only when it shares at least the
    tokens that a link needs; only such groups are opened.
-4. *Check.*  Members of opened groups are compared shingle by shingle.
+4. *Check.*  Members of opened groups are first compared by parity bitmaps: a bit is
+   on if an odd number of a set's shingles hash to it, so two bitmaps never differ in
+   more bits than the sets differ in shingles.  What is left is compared shingle by shingle.
 
 No link is lost and nothing is capped.  Every step is a Spark join or
 aggregation; rows grow with the corpus and with truly similar pairs.
@@ -38,7 +40,10 @@ CLASS_RATIO = 1.5
 #: Spare segments of a class, for those in which a set has no shingle.
 SPARE_SEGMENTS, SPARE_SHARE = 4, 0.04
 
-PROFILE = "doc_id long, n_shingles long, set_key_a long, set_key_b long, group long, tokens array<long>"
+#: Bits of a set's parity bitmap.
+PARITY_BITS = 1024
+PROFILE = ("doc_id long, n_shingles long, set_key_a long, set_key_b long, group long, tokens array<long>, "
+           "parity array<long>")
 
 
 def size_classes(threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,7 +100,7 @@ def _profiles(words: int, threshold: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = size_classes(threshold)
         for batch in batches:
-            sizes, a, b, group, tokens = [], [], [], [], []
+            sizes, a, b, group, tokens, parity = [], [], [], [], [], []
             for grams in _each_set(batch.column("text"), words):
                 mixed = mix(grams)
                 sizes.append(len(grams))
@@ -103,10 +108,13 @@ def _profiles(words: int, threshold: int) -> Callable:
                 b.append(mix(mixed + np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
                 group.append(mixed.min() if len(grams) else np.uint64(0))
                 tokens.append(segment_tokens(grams, threshold, classes) if len(grams) else grams)
+                odd = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                parity.append(np.packbits(odd.astype(bool)).view(np.uint64))
             longs = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b, group)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), *longs, _list_column(tokens)],
-                ["doc_id", "n_shingles", "set_key_a", "set_key_b", "group", "tokens"])
+                [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), *longs, _list_column(tokens),
+                 _list_column(parity)],
+                ["doc_id", "n_shingles", "set_key_a", "set_key_b", "group", "tokens", "parity"])
     return run
 
 
@@ -136,28 +144,31 @@ def opened_groups(profiles: DataFrame, threshold: int) -> DataFrame:
 
 
 def linked_pairs(documents: DataFrame, profiles: DataFrame, words: int, threshold: int) -> DataFrame:
-    """(a, b, shared) for every pair of differing sets that link, a < b; ids are the sets' first documents."""
+    """(a, b) for every pair of differing sets that link, a < b; ids are the sets' first documents."""
     spark = documents.sparkSession
     path = fresh_dir(spark, "ngram-join")
-    opened_groups(profiles, threshold).write.parquet(f"{path}/opened")
-    opened = spark.read.parquet(f"{path}/opened")
-    members = profiles.select("doc_id", "group", "n_shingles").join(
-        broadcast_if_small(opened.select("group").distinct()), "group", "left_semi")
-    wanted = opened.select("doc_id").unionByName(members.select("doc_id")).distinct()
-    wanted.write.parquet(f"{path}/wanted")
-    wanted = spark.read.parquet(f"{path}/wanted")
-    (documents.select("doc_id", "text").join(broadcast_if_small(wanted), "doc_id", "left_semi")
+    sketch = profiles.where(F.size("tokens") > 0).select("doc_id", "group", F.col("n_shingles").alias("n"), "parity")
+    a = opened_groups(profiles, threshold).join(sketch.drop("group"), "doc_id").select(
+        "group", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "parity")])
+    b = sketch.select("group", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "parity")])
+    most = F.expr(f"floor((n_a + n_b) * {100 - threshold} / {100 + threshold})")  # differing shingles of a link
+    differ = F.lit(0)
+    for k in range(PARITY_BITS // 64):
+        differ += F.bit_count(F.get("parity_a", F.lit(k)).bitwiseXOR(F.get("parity_b", F.lit(k))))
+    near = a.join(b, "group").where((F.col("doc_id_a") != F.col("doc_id_b")) & (F.abs(F.col("n_a") - F.col("n_b")) <= most)
+                                    & (differ <= most))
+    (near.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+     .write.parquet(f"{path}/near"))
+    near = spark.read.parquet(f"{path}/near")
+    near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(f"{path}/wanted")
+    wanted = broadcast_if_small(spark.read.parquet(f"{path}/wanted"))
+    (documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
      .mapInArrow(_sets(words), "doc_id long, grams array<long>").write.parquet(f"{path}/sets"))
     sets = spark.read.parquet(f"{path}/sets")
-    a = opened.join(sets, "doc_id").select(F.col("doc_id").alias("a"), "group", F.col("grams").alias("grams_a"))
-    b = members.join(sets, "doc_id").select(F.col("doc_id").alias("b"), "group", F.col("grams").alias("grams_b"))
-    size_a, size_b = F.size("grams_a"), F.size("grams_b")
-    near = (threshold * size_a <= 100 * size_b) & (threshold * size_b <= 100 * size_a)
-    shared = F.size(F.array_intersect("grams_a", "grams_b"))
-    pairs = (a.join(b, "group").where((F.col("a") != F.col("b")) & near)
-             .select("a", "b", (size_a + size_b).alias("total"), shared.alias("shared")))
-    return (pairs.where((100 + threshold) * F.col("shared") >= threshold * F.col("total"))
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "shared").distinct())
+    pairs = (near.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")), "a")
+             .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b")), "b"))
+    shared, total = F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a") + F.size("grams_b")
+    return pairs.where((100 + threshold) * shared >= threshold * total).select("a", "b")
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
@@ -178,14 +189,14 @@ def near_duplicates(documents: DataFrame, words: int = 5, threshold: int = 80) -
     firsts = profiles.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("set_id"), F.count(F.lit(1)).alias("copies"))
     copied = broadcast_if_small(firsts.where("copies > 1").select(*key, "set_id"))
-    classes = (profiles.drop("tokens", "group").join(copied, key, "left")
+    classes = (profiles.drop("tokens", "group", "parity").join(copied, key, "left")
                .select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id")))
     classes.write.parquet(f"{path}-classes")
     classes = spark.read.parquet(f"{path}-classes")
     repeats = classes.where("doc_id <> set_id").select("doc_id")
     unique = profiles.where("n_shingles > 0").join(broadcast_if_small(repeats), "doc_id", "left_anti")
     links = linked_pairs(documents, unique, words, threshold)
-    reach = smallest_reachable(links.select("a", "b")).withColumnRenamed("id", "set_id")
+    reach = smallest_reachable(links).withColumnRenamed("id", "set_id")
     return (classes.join(broadcast_if_small(reach), "set_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("label", "set_id").alias("component_id"), "set_id"))
 
