@@ -10,16 +10,19 @@ sets are folded into one first, so copies never multiply work.  Then:
    so with ``m`` segments at least ``m - H`` agree.  A token stands for several
    shingles, so a passage that very many documents share does not by itself
    make them candidates of each other, as single shingles would.
-2. *Groups.*  Similar sets are partitioned into groups by their smallest
-   scrambled shingle; a group's row in the matrix is the union of its tokens.
-3. *Bound.*  A set is compared with a group only when it shares at least the
-   tokens that a link needs; only such groups are opened.
-4. *Check.*  Members of opened groups are first compared by parity bitmaps: a bit is
-   on if an odd number of a set's shingles hash to it, so two bitmaps never differ in
-   more bits than the sets differ in shingles.  What is left is compared shingle by shingle.
-
-No link is lost and nothing is capped.  Every step is a Spark join or
-aggregation; rows grow with the corpus and with truly similar pairs.
+2. *Groups.*  Sets that share a token form a group around its smallest document, the
+   leader.  The token column of the matrix says which group holds a token, so a family of
+   ``k`` similar sets makes a few groups, not ``k``.
+3. *Bound.*  A set is compared with a group only when the group's token union meets its
+   own tokens, which every link needs.
+4. *Check.*  In opened groups, sets are first compared by parity bitmaps: a bit is on if
+   an odd number of a set's shingles hash to it, so two bitmaps never differ in more bits
+   than the sets differ in shingles.  What is left is compared shingle by shingle, unless
+   links already found connect the two.
+
+No link between groups of documents is lost and nothing is capped.  Large groups are
+cut into blocks that are compared pairwise in separate tasks, which emit the links that
+connect their sets, never all pairs.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.config import broadcast_if_small, fresh_dir
@@ -42,7 +45,7 @@ SPARE_SEGMENTS, SPARE_SHARE = 4, 0.04
 
 #: Bits of a set's parity bitmap.
 PARITY_BITS = 1024
-PROFILE = ("doc_id long, n_shingles long, set_key_a long, set_key_b long, group long, tokens array<long>, "
+PROFILE = ("doc_id long, n_shingles long, set_key_a long, set_key_b long, tokens array<long>, "
            "parity array<long>")
 
 
@@ -100,21 +103,20 @@ def _profiles(words: int, threshold: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = size_classes(threshold)
         for batch in batches:
-            sizes, a, b, group, tokens, parity = [], [], [], [], [], []
+            sizes, a, b, tokens, parity = [], [], [], [], []
             for grams in _each_set(batch.column("text"), words):
                 mixed = mix(grams)
                 sizes.append(len(grams))
                 a.append(mixed.sum(dtype=np.uint64))
                 b.append(mix(mixed + np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                group.append(mixed.min() if len(grams) else np.uint64(0))
                 tokens.append(segment_tokens(grams, threshold, classes) if len(grams) else grams)
                 odd = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
                 parity.append(np.packbits(odd.astype(bool)).view(np.uint64))
-            longs = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b, group)]
+            longs = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), *longs, _list_column(tokens),
                  _list_column(parity)],
-                ["doc_id", "n_shingles", "set_key_a", "set_key_b", "group", "tokens", "parity"])
+                ["doc_id", "n_shingles", "set_key_a", "set_key_b", "tokens", "parity"])
     return run
 
 
@@ -127,48 +129,87 @@ def _sets(words: int) -> Callable:
     return run
 
 
-def opened_groups(profiles: DataFrame, threshold: int) -> DataFrame:
-    """(doc_id, group) for every set and group that share the tokens a link needs at least."""
-    token = profiles.select("doc_id", "group", F.explode("tokens").alias("token"))
-    # One shuffle by token; the matrix rows (token, group) are made from the same partitions.
-    token = token.repartition("token")
-    matrix = token.select("token", "group").distinct()
-    query = token.select("token", "doc_id", F.col("group").alias("own_group"))
-    alone = F.col("own_group") == F.col("group")
-    shared = query.join(matrix, "token").where(~alone).select("doc_id", "group").distinct()
-    # A set's own group is opened when it has other members.
-    own = (profiles.where(F.size("tokens") > 0).groupBy("group")
-           .agg(F.count(F.lit(1)).alias("members")).where("members > 1").select("group"))
-    own = profiles.where(F.size("tokens") > 0).select("doc_id", "group").join(own, "group", "left_semi")
-    return shared.unionByName(own.select("doc_id", "group"))
-
-
-def linked_pairs(documents: DataFrame, profiles: DataFrame, words: int, threshold: int) -> DataFrame:
-    """(a, b) for every pair of differing sets that link, a < b; ids are the sets' first documents."""
+def opened_groups(profiles: DataFrame) -> DataFrame:
+    """(leader, doc_id) for every set and group that share a token; groups of one set are left out."""
+    token = profiles.select("doc_id", F.explode("tokens").alias("token"))
+    leader = F.min("doc_id").over(Window.partitionBy("token"))
+    followers = token.select("doc_id", leader.alias("leader")).where("leader < doc_id").select("leader", "doc_id").distinct()
+    return followers.unionByName(followers.select("leader", F.col("leader").alias("doc_id")).distinct())
+
+
+def _in_block_pairs(members: DataFrame, block_sets: int) -> DataFrame:
+    """Give each row of ``members`` the pairs of blocks (``i`` <= ``j``) in which its group's sets are compared."""
+    blocks = members.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / block_sets).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    return (members.join(blocks, "leader").withColumn("block", own)
+            .withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+            .withColumn("i", F.least("block", "other")).withColumn("j", F.greatest("block", "other"))
+            .drop("blocks", "other"))
+
+
+def _column(table: pa.Table, name: str) -> np.ndarray:
+    """A list column's values in a row, as unsigned 64-bit values."""
+    return table.column(name).combine_chunks().flatten().to_numpy().view(np.uint64)
+
+
+def _compare(threshold: int) -> Callable[[pa.Table], pa.Table]:
+    """Compare the sets of one pair of blocks.
+
+    Without ``grams``, returns the sets whose bitmaps allow a link to another one, as (leader, doc_id);
+    with them, links (a, b) that connect all linked sets.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        ids, sizes, block = (table.column(c).to_numpy() for c in ("doc_id", "n", "block"))
+        parity = _column(table, "parity").reshape(len(ids), -1)
+        exact = "grams" in table.column_names
+        if exact:
+            grams, ends = _column(table, "grams"), np.cumsum(sizes)
+        across = table.column("i")[0].as_py() != table.column("j")[0].as_py()
+        label, partner, links = np.arange(len(ids)), np.zeros(len(ids), bool), []
+        for x in range(len(ids) - 1):
+            rest = slice(x + 1, None)
+            most = (sizes[rest] + sizes[x]) * (100 - threshold) // (100 + threshold)
+            fits = np.abs(sizes[rest] - sizes[x]) <= most
+            if across:
+                fits &= block[rest] != block[x]
+            near = np.flatnonzero(fits)
+            differ = np.bitwise_count(parity[x + 1 + near] ^ parity[x]).sum(1, dtype=np.int64)
+            near = near[differ <= most[near]] + x + 1
+            partner[near] = True
+            partner[x] |= len(near) > 0
+            for y in near if exact else ():
+                if label[x] == label[y]:
+                    continue
+                shared = len(np.intersect1d(grams[ends[x] - sizes[x]:ends[x]], grams[ends[y] - sizes[y]:ends[y]], True))
+                if (100 + threshold) * shared >= threshold * (sizes[x] + sizes[y]):
+                    label[label == label[y]] = label[x]
+                    links.append((min(ids[x], ids[y]), max(ids[x], ids[y])))
+        if exact:
+            a, b = np.array(links, np.int64).reshape(-1, 2).T
+            return pa.table({"a": a, "b": b})
+        return table.select(["leader", "doc_id"]).filter(pa.array(partner))
+    return run
+
+
+def linked_pairs(documents: DataFrame, profiles: DataFrame, words: int, threshold: int,
+                 block_sets: int = 1000) -> DataFrame:
+    """(a, b): links between differing sets, enough to connect all that are linked; ids are the sets' first documents."""
     spark = documents.sparkSession
     path = fresh_dir(spark, "ngram-join")
-    sketch = profiles.where(F.size("tokens") > 0).select("doc_id", "group", F.col("n_shingles").alias("n"), "parity")
-    a = opened_groups(profiles, threshold).join(sketch.drop("group"), "doc_id").select(
-        "group", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "n", "parity")])
-    b = sketch.select("group", *[F.col(c).alias(f"{c}_b") for c in ("doc_id", "n", "parity")])
-    most = F.expr(f"floor((n_a + n_b) * {100 - threshold} / {100 + threshold})")  # differing shingles of a link
-    differ = F.lit(0)
-    for k in range(PARITY_BITS // 64):
-        differ += F.bit_count(F.get("parity_a", F.lit(k)).bitwiseXOR(F.get("parity_b", F.lit(k))))
-    near = a.join(b, "group").where((F.col("doc_id_a") != F.col("doc_id_b")) & (F.abs(F.col("n_a") - F.col("n_b")) <= most)
-                                    & (differ <= most))
-    (near.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+    opened_groups(profiles).write.parquet(f"{path}/opened")
+    sketch = profiles.select("doc_id", F.col("n_shingles").alias("n"), "parity")
+    pair = ["leader", "i", "j"]
+    opened = _in_block_pairs(spark.read.parquet(f"{path}/opened"), block_sets).join(sketch, "doc_id")
+    (opened.groupBy(*pair).applyInArrow(_compare(threshold), "leader long, doc_id long").distinct()
      .write.parquet(f"{path}/near"))
     near = spark.read.parquet(f"{path}/near")
-    near.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct().write.parquet(f"{path}/wanted")
+    near.select("doc_id").distinct().write.parquet(f"{path}/wanted")
     wanted = broadcast_if_small(spark.read.parquet(f"{path}/wanted"))
     (documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
      .mapInArrow(_sets(words), "doc_id long, grams array<long>").write.parquet(f"{path}/sets"))
-    sets = spark.read.parquet(f"{path}/sets")
-    pairs = (near.join(sets.select(F.col("doc_id").alias("a"), F.col("grams").alias("grams_a")), "a")
-             .join(sets.select(F.col("doc_id").alias("b"), F.col("grams").alias("grams_b")), "b"))
-    shared, total = F.size(F.array_intersect("grams_a", "grams_b")), F.size("grams_a") + F.size("grams_b")
-    return pairs.where((100 + threshold) * shared >= threshold * total).select("a", "b")
+    sets = spark.read.parquet(f"{path}/sets").join(sketch, "doc_id")
+    return (_in_block_pairs(near, block_sets).join(sets, "doc_id").groupBy(*pair)
+            .applyInArrow(_compare(threshold), "a long, b long").distinct())
 
 
 def near_duplicates(documents: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
@@ -189,7 +230,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, threshold: int = 80) -
     firsts = profiles.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("set_id"), F.count(F.lit(1)).alias("copies"))
     copied = broadcast_if_small(firsts.where("copies > 1").select(*key, "set_id"))
-    classes = (profiles.drop("tokens", "group", "parity").join(copied, key, "left")
+    classes = (profiles.drop("tokens", "parity").join(copied, key, "left")
                .select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id")))
     classes.write.parquet(f"{path}-classes")
     classes = spark.read.parquet(f"{path}-classes")
