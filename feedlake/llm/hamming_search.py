@@ -87,11 +87,10 @@ def nearest(codes: DataFrame, queries: DataFrame, k: int) -> DataFrame:
         near = (probes.select("query", "bound", "segment", value.alias("value")).join(index, ["segment", "value"])
                 .where(distance <= F.col("bound")).select("query", "code", "first", "copies", distance.alias("distance")))
         near = near if found is None else near.unionByName(found.join(waiting, "query", "left_semi"))
-        # Entries are kept until those before them hold enough rows.
-        found = near.distinct().withColumn("sum", so_far).where(F.col("sum") - F.col("copies") < rows)
-        found = cut_lineage(found)
-        full = found.groupBy("query").agg(F.max("sum").alias("sum"), F.max("distance").alias("reached"))
-        full = full.where(F.col("sum") >= rows).select("query", "reached")
+        # The first row of every entry counts, so no result needs more than this many entries.
+        found = near.distinct().withColumn("sum", so_far).withColumn("n", F.row_number().over(by_distance))
+        found = cut_lineage(found.where(F.col("n") <= rows).drop("n"))
+        full = found.where(F.col("sum") >= rows).groupBy("query").agg(F.min("distance").alias("reached"))
         found = found.drop("sum")
         covered = segments * (radius + 1) - 1 if radius < bits else CODE_BITS
         ready = full.where(F.col("reached") <= covered).select("query")

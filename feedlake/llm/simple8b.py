@@ -35,14 +35,20 @@ def pack(numbers: np.ndarray) -> Packed:
     escape_at = np.flatnonzero(numbers >> np.uint64(60))
     escapes = numbers[escape_at]
     numbers[escape_at] = 0
-    need = np.searchsorted(np.uint64(1) << WIDTHS.astype(np.uint64), numbers, "right").astype(np.int8)
-    here = np.arange(size)
-    end = np.minimum((here // BLOCK + 1) * BLOCK, size)
-    choice = np.full(size, len(COUNTS) - 1, np.int8)
+    need = np.zeros(-(-size // BLOCK) * BLOCK, np.int8)  # first selector that is wide enough
+    for width in WIDTHS[:-1]:
+        need[:size] += numbers >= np.uint64(1 << int(width))
+    need = np.pad(need.reshape(-1, BLOCK), ((0, 0), (0, int(COUNTS[0]))))
+    end = np.minimum((np.arange(size) // BLOCK + 1) * BLOCK, size)
+    choice = np.full((len(need), BLOCK), len(COUNTS) - 1, np.int8)
     for s in range(len(COUNTS) - 2, -1, -1):
-        wide = np.where(need > s, here, size)  # next number too wide for selector s
-        wide = np.minimum.accumulate(wide[::-1])[::-1]
-        choice[wide >= np.minimum(here + COUNTS[s], end)] = s
+        fits, have = need <= s, 1  # as many numbers as the selector holds, from each place on
+        while have < COUNTS[s]:
+            step = min(have, COUNTS[s] - have)
+            fits = fits[:, :-step] & fits[:, step:]
+            have += step
+        choice[fits[:, :BLOCK]] = s
+    choice = choice.ravel()[:size]
     starts = np.zeros(size, bool)
     at = np.arange(0, size, BLOCK)
     while len(at):  # one word of every block at a time

@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Distinct pieces remembered between batches; beyond it the memory is started anew.
-REMEMBERED = 1_500_000
+REMEMBERED = 800_000
 
 
 class PieceEncoder:
