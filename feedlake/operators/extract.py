@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from feedlake.functions.paths import normalize_entry
 from feedlake.operators.entries import zip_files
-from feedlake.sources.archives import archives_in, source_columns
+from feedlake.sources.archives import archives_in, entry_damage, source_columns
 from feedlake.sources.storage import filesystem, write_atomically
 
 EXTRACT_SCHEMA = T.StructType([
@@ -82,6 +82,9 @@ def extract(feed: DataFrame, root: str, with_content: bool = False) -> DataFrame
             rows = []
             for _, path, zf, error in archives_in(batch):
                 dirs, files, err = _plan(zf, error)
+                damage = entry_damage(zf, list(files.values())) if err is None else None
+                if damage:  # found before anything of the archive is written
+                    err = f"{damage[0]}: {damage[1]}"
                 if err is not None:
                     rows.append({"archive_path": path, "relative_path": None, "size": None,
                                  "content": None, "status": "rejected", "error": err})

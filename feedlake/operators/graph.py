@@ -69,6 +69,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
         "src", "dst", (F.col("weight") / F.col("w_out")).alias("p")))
     vertices = cut_lineage(links.select(F.col("src").alias("v")).distinct())
     n = vertices.count()
+    if n == 0:
+        return vertices.select("v", F.lit(0.0).alias("rank"))
     ranks = cut_lineage(vertices.select("v", F.lit(1.0 / n).alias("rank")))
     # Decided once from the checkpointed ranks: broadcast them each round only
     # when their measured size is small; otherwise every round is a shuffle join.
@@ -89,8 +91,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10,
                  .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
         ranks = new
         if delta is not None and delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change after {max_iter} rounds")
 
 
 def min_label_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
@@ -130,6 +132,8 @@ def min_label_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
         right = new_right
         if changed == 0:
             break
+    else:
+        raise RuntimeError(f"labels still change after {max_iter} rounds")
     left = (e.join(side(right.withColumnRenamed("id", "right"), small_right), "right")
             .groupBy(F.col("left").alias("id")).agg(F.min("label").alias("label")))
     return (left.select(F.lit("left").alias("side"), "id", "label")

@@ -16,7 +16,9 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -295,6 +297,7 @@ def _exact_batches(open_entry, declared: list[str], width: int, skip: int):
     """
     # Bytes that are not UTF-8 become U+FFFD instead of failing the whole task.
     text = io.TextIOWrapper(open_entry(), encoding="utf-8-sig", errors="replace", newline="")
+    csv.field_size_limit(sys.maxsize)  # cells of any length
     reader = csv.reader(text, quoting=csv.QUOTE_NOTNULL, strict=False)
     columns = None
     record_no = 0
@@ -338,6 +341,39 @@ def _entry_batches(open_entry, declared: list[str], width: int):
     yield from _exact_batches(open_entry, declared, width, emitted)
 
 
+def entry_damage(zf: zipfile.ZipFile, infos: list[zipfile.ZipInfo]) -> tuple[str, str] | None:
+    """Name and error of the first entry whose body cannot be read whole, checksum included.
+
+    Bodies are inflated block by block and dropped, so memory does not grow with them.
+    Encrypted entries and unknown compression methods count as damage too.
+    """
+    for info in infos:
+        try:
+            with zf.open(info) as body:
+                while body.read(1 << 20):
+                    pass
+        except (zipfile.BadZipFile, zlib.error, OSError, EOFError, RuntimeError, ValueError) as error:
+            return info.filename, str(error) or type(error).__name__
+    return None
+
+
+def damaged_archives(feed: DataFrame, entry_names: list[str]) -> DataFrame:
+    """(archive_path, entry_name, error) for each sound archive of which loads take nothing,
+    because the body of a wanted entry is damaged: the first such entry."""
+    wanted = sorted(set(entry_names))
+
+    def run(batches):
+        for batch in batches:
+            for _, path, zf, _ in archives_in(batch):
+                latest = _sound_entries(zf) if zf is not None else None
+                damage = entry_damage(zf, [latest[n] for n in wanted if n in latest]) if latest else None
+                if damage:
+                    yield pa.RecordBatch.from_pydict(dict(zip(names, [[path], [damage[0]], [damage[1]]], strict=True)))
+
+    names = ["archive_path", "entry_name", "error"]
+    return feed.select(*source_columns(feed)).mapInArrow(run, "archive_path string, entry_name string, error string")
+
+
 def _raw_schema(width: int) -> T.StructType:
     return T.StructType(
         [T.StructField("archive_path", T.StringType()),
@@ -359,7 +395,8 @@ def read_csv_entries(feed: DataFrame, declared: dict[str, list[str]]) -> DataFra
     declared order (null when absent from the header).  ``record_no`` numbers
     data records from 1 (a quoted newline does not start one); a record with
     the wrong number of fields has ``bad_shape`` set and null cells.
-    Unquoted empty fields are null, quoted empty fields are ``''``.
+    If the body of a wanted entry is damaged, its archive gives no rows at all, never
+    a part of them; :func:`damaged_archives` lists these.  Unquoted empty fields are null, quoted empty fields are ``''``.
     """
     width = max(len(c) for c in declared.values())
     schema = _raw_schema(width)
@@ -378,23 +415,22 @@ def read_csv_entries(feed: DataFrame, declared: dict[str, list[str]]) -> DataFra
                 latest = _sound_entries(zf)
                 if latest is None:
                     continue
+                if entry_damage(zf, [latest[n] for n in sorted(wanted) if n in latest]):
+                    continue
                 mt = mtimes[i].cast(pa.timestamp("us")).as_py()
                 for name in sorted(wanted):
                     info = latest.get(name)
                     if info is None:
                         continue
-                    try:
-                        for cells, first, bad in _entry_batches(lambda: zf.open(info), wanted[name], width):
-                            n = len(cells[0])
-                            arrays = [pa.array([path] * n, pa.string()),
-                                      pa.array([mt] * n, pa.timestamp("us")),
-                                      pa.array([name] * n, pa.string()),
-                                      pa.array(range(first, first + n), pa.int64()),
-                                      pa.array(bad if bad is not None else [False] * n, pa.bool_())]
-                            table = pa.Table.from_arrays(arrays + list(cells), schema=arrow_schema)
-                            yield from table.to_batches(max_chunksize=_OUT_BATCH)
-                    except (zipfile.BadZipFile, OSError, EOFError):
-                        continue
+                    for cells, first, bad in _entry_batches(lambda: zf.open(info), wanted[name], width):
+                        n = len(cells[0])
+                        arrays = [pa.array([path] * n, pa.string()),
+                                  pa.array([mt] * n, pa.timestamp("us")),
+                                  pa.array([name] * n, pa.string()),
+                                  pa.array(range(first, first + n), pa.int64()),
+                                  pa.array(bad if bad is not None else [False] * n, pa.bool_())]
+                        table = pa.Table.from_arrays(arrays + list(cells), schema=arrow_schema)
+                        yield from table.to_batches(max_chunksize=_OUT_BATCH)
 
     return feed.select(*source_columns(feed, "modification_time")).mapInArrow(run, schema)
 
