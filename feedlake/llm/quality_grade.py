@@ -21,7 +21,9 @@ from feedlake.llm.wordhash import hash_words, row_chunks, utf8
 TABLE_BITS = 17
 #: Rated texts used for training at most.
 TRAIN_TEXTS = 8000
-ROUNDS, RATE, DECAY = 30, 0.1, 1e-4
+ROUNDS, RATE, DECAY = 30, 0.5, 1e-4
+#: Standard deviations by which a feature's share of some grade must differ from chance.
+LEAST_EVIDENCE = 4
 _CLASS = np.arange(256, dtype=np.uint8)
 _CLASS[48:58], _CLASS[65:91], _CLASS[97:123], _CLASS[128:] = ord("0"), 1, ord("a"), ord("a")
 
@@ -54,6 +56,22 @@ class GradeModel:
         return 1 / (1 + np.exp(-np.clip(np.asarray(scores)[:, None] - self.thresholds, -50, 50)))
 
 
+def telling_features(rows: list[np.ndarray], grades: np.ndarray) -> np.ndarray:
+    """Which features occur more or less often with some grade than chance explains.
+
+    Most words of a text say nothing about its grade; left in, they would be learned by heart.
+    """
+    size = 1 << TABLE_BITS
+    seen = np.bincount(np.concatenate([*rows, np.zeros(0, np.int64)]), minlength=size)
+    evidence = np.zeros(size)
+    for grade in np.unique(grades):
+        share = (grades == grade).mean()
+        own = [x for x, g in zip(rows, grades, strict=True) if g == grade]
+        spread = np.sqrt(np.maximum(seen * share * (1 - share), 1))
+        evidence = np.maximum(evidence, np.abs(np.bincount(np.concatenate(own), minlength=size) - seen * share) / spread)
+    return evidence > LEAST_EVIDENCE
+
+
 def train(rows: list[np.ndarray], grades: np.ndarray, seed: int = 3) -> GradeModel:
     """Fit weights and thresholds to the grades 0, 1, ... by adaptive gradient steps on the likelihood."""
     levels = int(grades.max()) if len(grades) else 0
@@ -61,6 +79,8 @@ def train(rows: list[np.ndarray], grades: np.ndarray, seed: int = 3) -> GradeMod
     model = GradeModel(np.zeros(1 << TABLE_BITS), np.maximum.accumulate(-np.log(share / (1 - share))))
     squares, threshold_squares = np.full(1 << TABLE_BITS, 1e-3), np.full(levels, 1e-3)
     rng = np.random.default_rng(seed)
+    telling = telling_features(rows, grades)
+    rows = [x[telling[x]] for x in rows]
     for _ in range(ROUNDS):
         for i in rng.permutation(len(rows)):
             at, grade = rows[i], grades[i]
