@@ -1,9 +1,9 @@
 """Merging Burrows-Wheeler transforms of text collections to find repeated strings.
 
 Each shard's suffixes are sorted once.  The transforms of all shards are then merged by
-refining their interleave: every round orders the suffixes by one more leading byte,
-reading nothing but the transforms.  After ``n`` rounds, neighbours that were never
-told apart share their first ``n`` bytes, so repeated strings are runs of the merge.
+refining their interleave: every round orders the suffixes by a few more leading bytes,
+reading nothing but the transforms, which hold the bytes before each suffix.  Neighbours
+that were never told apart share all bytes compared, so repeated strings are runs of the merge.
 """
 
 from __future__ import annotations
@@ -14,19 +14,28 @@ import numpy as np
 END = 0xFF
 
 
+def _leading(text: np.ndarray, count: int) -> np.ndarray:
+    """The ``count`` (up to 8) bytes from each place of ``text`` on, read round its end, as one number."""
+    out = np.zeros(len(text), np.uint64)
+    for k in range(count):
+        out <<= np.uint64(8)
+        out |= np.roll(text, -k)
+    return out
+
+
 def sort_suffixes(text: np.ndarray) -> np.ndarray:
     """Order of the rotations of ``text``, by doubling the length they are compared on."""
-    order, rank, length = np.argsort(text, kind="stable"), text.astype(np.int64), 1
+    key, length = _leading(text, 8), 8
     while True:
-        following = np.roll(rank, -length)
-        key = rank * (int(rank.max()) + 1) + following
-        order = np.argsort(key, kind="stable")
-        new = np.concatenate(([0], np.cumsum(np.diff(key[order]) != 0)))
+        order = np.argsort(key)
+        ranked = key[order]
+        new = np.concatenate(([0], np.cumsum(ranked[1:] != ranked[:-1])))
+        if new[-1] == len(text) - 1 or length >= len(text):
+            return order
         rank = np.empty_like(new)
         rank[order] = new
+        key = rank * (int(new[-1]) + 1) + np.roll(rank, -length)
         length *= 2
-        if new[-1] == len(text) - 1 or length >= len(text):
-            return order
 
 
 def merge(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]:
@@ -37,18 +46,28 @@ def merge(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]
     """
     starts = np.cumsum([0, *map(len, shards)])
     orders = [sort_suffixes(s) for s in shards]
-    transform = np.concatenate([s[o - 1] for s, o in zip(shards, orders, strict=True)])
     suffixes = np.concatenate([o + a for o, a in zip(orders, starts, strict=False)])
-    size = len(transform)
+    size = len(suffixes)
     shard = np.repeat(np.arange(len(shards), dtype=np.uint8), np.diff(starts))
     place = np.arange(size, dtype=np.int32)  # in the shards' transforms, of each suffix of the merge
     run = np.zeros(size, np.int32)
-    for _ in range(depth):
-        before = transform[place]
-        order = np.argsort(before, kind="stable")
-        before, run, shard = before[order], run[order], shard[order]
+    place_bits = np.uint64(size.bit_length())
+    mask = (np.uint64(1) << place_bits) - np.uint64(1)
+    widest = (64 - int(place_bits)) // 8  # bytes that fit beside a place
+    transform, width = None, 0
+    while depth:
+        if width != min(widest, depth):
+            width = min(widest, depth)
+            transform = np.concatenate([np.roll(_leading(s, width), width)[o] for s, o in zip(shards, orders, strict=True)])
+        depth -= width
+        key = transform[place] << place_bits
+        key |= np.arange(size, dtype=np.uint64)
+        key.sort()  # by the bytes before; equal ones stay in the order of the last round
+        order = (key & mask).astype(np.int32)
+        key >>= place_bits
+        run, shard = run[order], shard[order]
         new = np.zeros(size, bool)
-        new[1:] = (before[1:] != before[:-1]) | (run[1:] != run[:-1])
+        new[1:] = (key[1:] != key[:-1]) | (run[1:] != run[:-1])
         run = np.cumsum(new, dtype=np.int32)
         place[np.argsort(shard, kind="stable")] = np.arange(size, dtype=np.int32)
     return suffixes[place], run
