@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.config import broadcast_if_small, fresh_dir
@@ -112,10 +112,14 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     path = fresh_dir(spark, "repeated-spans")
-    anchor = documents.mapInArrow(_anchor_rows, "anchor long, doc_id long")
-    every = Window.partitionBy("anchor")
-    (anchor.select("anchor", "doc_id", F.min("doc_id").over(every).alias("low"), F.max("doc_id").over(every).alias("high"))
-     .where("low < high").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared")).write.parquet(f"{path}/shared"))
+    documents.mapInArrow(_anchor_rows, "anchor long, doc_id long").write.parquet(f"{path}/anchors")
+    anchor = spark.read.parquet(f"{path}/anchors")
+    # Folded before the shuffle, so an anchor that most documents hold is a few rows.
+    (anchor.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+     .where("low < high").select("anchor").write.parquet(f"{path}/common"))
+    common = broadcast_if_small(spark.read.parquet(f"{path}/common"))
+    (anchor.join(common, "anchor", "left_semi").groupBy("doc_id").agg(F.collect_set("anchor").alias("shared"))
+     .write.parquet(f"{path}/shared"))
     shared = broadcast_if_small(spark.read.parquet(f"{path}/shared"))
     keys = [F.xxhash64("fragment").alias("key_a"), F.xxhash64(F.lit(1), "fragment", F.lit(2)).alias("key_b")]
     (documents.join(shared, "doc_id").mapInArrow(
