@@ -31,6 +31,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -43,7 +44,8 @@ CLASS_RATIO = 1.5
 #: Spare segments of a class, for those in which a set has no shingle.
 SPARE_SEGMENTS, SPARE_SHARE = 4, 0.04
 
-#: Bits of a set's parity bitmap.
+#: Least bits of a set's parity bitmap.  Larger sets have a power of two that is not below their size:
+#: in a bitmap much smaller than the sets, any two of them look alike.
 PARITY_BITS = 1024
 PROFILE = ("doc_id long, n_shingles long, set_key_a long, set_key_b long, tokens array<long>, "
            "parity array<long>")
@@ -110,7 +112,8 @@ def _profiles(words: int, threshold: int) -> Callable:
                 a.append(mixed.sum(dtype=np.uint64))
                 b.append(mix(mixed + np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
                 tokens.append(segment_tokens(grams, threshold, classes) if len(grams) else grams)
-                odd = np.bincount((grams % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+                bits = max(PARITY_BITS, 1 << len(grams).bit_length())
+                odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
                 parity.append(np.packbits(odd.astype(bool)).view(np.uint64))
             longs = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b)]
             yield pa.RecordBatch.from_arrays(
@@ -152,6 +155,33 @@ def _column(table: pa.Table, name: str) -> np.ndarray:
     return table.column(name).combine_chunks().flatten().to_numpy().view(np.uint64)
 
 
+class _Bitmaps:
+    """Parity bitmaps of several sizes, compared at the smaller size of two: halves of a bitmap fold by XOR."""
+
+    def __init__(self, flat: np.ndarray, sizes: np.ndarray) -> None:
+        self.sizes, begins, self.folded = sizes, np.cumsum(sizes) - sizes, {}
+        for size in np.unique(sizes):
+            rows = np.flatnonzero(sizes >= size)
+            place = np.zeros(len(sizes), np.int64)
+            place[rows] = np.arange(len(rows))
+            maps = np.empty((len(rows), size), np.uint64)
+            for own in np.unique(sizes[rows]):
+                same = rows[sizes[rows] == own]
+                whole = flat[begins[same][:, None] + np.arange(own)]
+                maps[place[same]] = np.bitwise_xor.reduce(whole.reshape(len(same), -1, size), axis=1)
+            self.folded[size] = place, maps
+
+    def differing(self, x: int, others: np.ndarray) -> np.ndarray:
+        """Bits in which the bitmap of set ``x`` differs from each of the others."""
+        size = np.minimum(self.sizes[others], self.sizes[x])
+        out = np.zeros(len(others), np.int64)
+        for s in np.unique(size):
+            place, maps = self.folded[s]
+            at = np.flatnonzero(size == s)
+            out[at] = np.bitwise_count(maps[place[others[at]]] ^ maps[place[x]]).sum(1, dtype=np.int64)
+        return out
+
+
 def _compare(threshold: int) -> Callable[[pa.Table], pa.Table]:
     """Compare the sets of one pair of blocks.
 
@@ -160,7 +190,8 @@ def _compare(threshold: int) -> Callable[[pa.Table], pa.Table]:
     """
     def run(table: pa.Table) -> pa.Table:
         ids, sizes, block = (table.column(c).to_numpy() for c in ("doc_id", "n", "block"))
-        parity = _column(table, "parity").reshape(len(ids), -1)
+        lengths = pc.list_value_length(table.column("parity")).to_numpy().astype(np.int64)
+        parity = _Bitmaps(_column(table, "parity"), lengths)
         exact = "grams" in table.column_names
         if exact:
             grams, ends = _column(table, "grams"), np.cumsum(sizes)
@@ -173,8 +204,7 @@ def _compare(threshold: int) -> Callable[[pa.Table], pa.Table]:
             if across:
                 fits &= block[rest] != block[x]
             near = np.flatnonzero(fits)
-            differ = np.bitwise_count(parity[x + 1 + near] ^ parity[x]).sum(1, dtype=np.int64)
-            near = near[differ <= most[near]] + x + 1
+            near = near[parity.differing(x, near + x + 1) <= most[near]] + x + 1
             partner[near] = True
             partner[x] |= len(near) > 0
             for y in near if exact else ():
