@@ -35,6 +35,11 @@ def shard(path: Column | str) -> Column:
     return F.regexp_extract(F.col(path) if isinstance(path, str) else path, r"^(.*)/[^/]*$", 1)
 
 
+def shard_name(path: Column | str) -> Column:
+    """Name of the folder holding a file, the same wherever the landing folders lie."""
+    return file_name(shard(path))
+
+
 def delivery_key(path: Column | str) -> Column:
     """File name without a final ``.zip``."""
     return F.regexp_replace(file_name(path), r"\.zip$", "")

@@ -30,7 +30,7 @@ def normalize_name(col: Column) -> Column:
     Idempotent, and values that differ only in case, accents or spacing meet.
     Only the accent removal runs in Python; callers apply it to distinct values.
     """
-    return F.trim(F.regexp_replace(F.lower(strip_marks(col)), r"\s+", " "))
+    return F.trim(F.regexp_replace(F.lower(strip_marks(col)), r"(?U)\s+", " "))
 
 
 def letter_terms(col: Column) -> Column:

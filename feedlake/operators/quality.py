@@ -38,6 +38,9 @@ def column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         .select("table_name", "cell.column_name", "cell.v")
         for name, df in tables.items()])
     per_value = cells.groupBy("table_name", "column_name", "v").agg(F.count(F.lit(1)).alias("n"))
+    names = [(name, column) for name, df in tables.items() for column in df.columns]
+    columns = cells.sparkSession.createDataFrame(names, "table_name string, column_name string")
+    per_value = per_value.unionByName(columns.select("*", F.lit(None).cast("string").alias("v"), F.lit(0).alias("n")))
     return per_value.groupBy("table_name", "column_name").agg(
         F.sum("n").cast("bigint").alias("n_rows"),
         F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).cast("bigint").alias("n_null"),

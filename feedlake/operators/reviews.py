@@ -10,7 +10,7 @@ from feedlake.functions.geo import haversine_km
 from feedlake.functions.text import letter_terms
 from feedlake.functions.timeutil import days_between, hours_between
 from feedlake.operators.orders import distinct_lines, one_per_order
-from feedlake.operators.quality import zip_centroids
+from feedlake.operators.quality import clean_points
 
 
 def _is_late():
@@ -97,7 +97,7 @@ def delay_by_state(orders: DataFrame, buyers: DataFrame) -> DataFrame:
 def seller_buyer_distance(lines: DataFrame, orders: DataFrame, buyers: DataFrame,
                           sellers: DataFrame, geolocation: DataFrame) -> DataFrame:
     """Mean great-circle distance between seller and buyer, per pair of states."""
-    cent = zip_centroids(geolocation).select("zip_prefix", "lat", "lng")
+    cent = clean_points(geolocation).groupBy("zip_prefix").agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
     s = (sellers.select("seller_id", "zip_prefix", F.col("state").alias("seller_state"))
          .join(cent, "zip_prefix").select("seller_id", "seller_state",
                                           F.col("lat").alias("s_lat"), F.col("lng").alias("s_lng")))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,33 +15,46 @@ SCAN_DAY = "2022-06-01"
 RANGE_START, RANGE_END = "2022-11-01", "2022-11-30"
 
 
-# Lakes built by this process: (shared folder, source table, its size and time) -> lake root.
+# Lakes built by this process, by shared folder, source table and the state of its files.
 _BUILT: dict[tuple, str] = {}
 
 
-def _source_stamp(tables_dir: str, name: str) -> tuple:
-    path = f"{tables_dir}/{name}.parquet"
-    if os.path.exists(path):
-        st = os.stat(path)
-        return (os.path.abspath(path), st.st_size, st.st_mtime_ns)
-    return (path,)
+def _file_state(orders: DataFrame) -> int:
+    """A digest of the paths, sizes and times of a table's files, wherever they are stored."""
+    files = orders.select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0]
 
 
 def daily_orders_lake(spark: SparkSession, tables_dir: str) -> str:
     """Lake root holding ``shop_orders`` partitioned by purchase day.
 
-    Built once per source table and process, into a fresh folder under the
-    shared checkpoint folder (so concurrent builders never write one table),
-    and reused by later reads in the same process.
+    Built into a fresh folder under the shared checkpoint folder (so concurrent builders never
+    write one table), and used again by this process until the source table's files change.
     """
-    key = (shared_root(spark), *_source_stamp(tables_dir, "shop_orders"))
+    orders = table(spark, tables_dir, "shop_orders")
+    key = (shared_root(spark), tables_dir, _file_state(orders))
     if key not in _BUILT:
         root = fresh_dir(spark, "lake")
-        lake.write_days(table(spark, tables_dir, "shop_orders"), root, "shop_orders", "purchased_at")
+        lake.write_days(orders, root, "shop_orders", "purchased_at")
         _BUILT[key] = root
     return _BUILT[key]
 
 
+def whole_day_scan(spark: SparkSession, tables_dir: str, day: str | None = None) -> DataFrame:
+    """All orders of a day, by default the latest, with their lines, payments and reviews.
+
+    The four tables are first stored by the day of their orders; the read then opens one day.
+    """
+    orders = table(spark, tables_dir, "shop_orders")
+    day = day or str(orders.agg(F.max(F.to_date("purchased_at"))).first()[0])
+    root = fresh_dir(spark, "lake")
+    lake.write_days(orders, root, "shop_orders", "purchased_at")
+    days = orders.select("order_id", F.to_date("purchased_at").alias("feed_date")).distinct()
+    for name in lake.DAILY_TABLES[1:]:
+        lake.write_days(table(spark, tables_dir, name).join(days, "order_id"), root, name)
+    return lake.read_whole_day(spark, root, day)
+
+
 def daily_partition_write(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write shop_orders partitioned by purchase day; rows per day, read back."""
     root = fresh_dir(spark, "lake")

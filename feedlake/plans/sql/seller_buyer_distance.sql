@@ -1,6 +1,6 @@
 WITH g AS (SELECT zip_prefix, avg(lat) AS lat, avg(lng) AS lng
-           FROM (SELECT DISTINCT zip_prefix, lat, lng FROM (SELECT DISTINCT * FROM geolocation)
-                 WHERE lat BETWEEN -34 AND 6 AND lng BETWEEN -75 AND -33)
+           FROM (SELECT DISTINCT * FROM geolocation)
+           WHERE lat BETWEEN -34 AND 6 AND lng BETWEEN -75 AND -33
            GROUP BY zip_prefix),
      s AS (SELECT s.seller_id, s.state, g.lat, g.lng FROM sellers s JOIN g USING (zip_prefix)),
      b AS (SELECT b.customer_id, b.state, g.lat, g.lng FROM buyers b JOIN g USING (zip_prefix)),

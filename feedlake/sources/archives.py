@@ -374,6 +374,27 @@ def damaged_archives(feed: DataFrame, entry_names: list[str]) -> DataFrame:
     return feed.select(*source_columns(feed)).mapInArrow(run, "archive_path string, entry_name string, error string")
 
 
+def loadable_archives(feed: DataFrame, entry_names: list[str]) -> DataFrame:
+    """(archive_path, entries) for each archive that loads read: those of the named entries that it holds.
+
+    An archive that is unsound, or has damage in a wanted entry, is left out.
+    """
+    wanted = sorted(set(entry_names))
+
+    def run(batches):
+        for batch in batches:
+            for _, path, zf, _ in archives_in(batch):
+                latest = _sound_entries(zf) if zf is not None else None
+                if latest is None:
+                    continue
+                held = [n for n in wanted if n in latest]
+                if not entry_damage(zf, [latest[n] for n in held]):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([path]), pa.array([held], pa.list_(pa.string()))], ["archive_path", "entries"])
+
+    return feed.select(*source_columns(feed)).mapInArrow(run, "archive_path string, entries array<string>")
+
+
 def _raw_schema(width: int) -> T.StructType:
     return T.StructType(
         [T.StructField("archive_path", T.StringType()),

@@ -4,6 +4,7 @@ Layout under a lake root::
 
     <lake>/<table>.parquet                     whole tables (dimensions, snapshots)
     <lake>/daily/<table>/feed_date=yyyy-MM-dd/ daily tables, one folder per day
+    .../feed_date=yyyy-MM-dd/shard=<folder>/   delivered daily tables, one per day and shard
 
 Reading one day opens that day's folder directly, so its cost does not grow
 with the number of stored days; a day range is a partition filter that Spark
@@ -14,19 +15,20 @@ from __future__ import annotations
 
 import datetime as dt
 import re
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.config import estimated_bytes
-from feedlake.schemas import SNAPSHOTS
+from feedlake.schemas import LAKE_SCHEMAS, SNAPSHOTS
 
+#: Tables kept by day; the others belong to rows of the first.
+DAILY_TABLES = ("shop_orders", "order_lines", "payments", "reviews")
 _DAY = re.compile(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$")
 
-# Below this estimated input size a day-partitioned write hashes days over
-# tasks; above it, it rebalances with skew splitting.
-SMALL_WRITE_BYTES = 1 << 30
+# Characters that a partition folder's name holds as %XX.
+_ESCAPED = re.compile(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 class DeliveryNotFound(LookupError):
@@ -65,12 +67,13 @@ def with_feed_date(df: DataFrame, day: Column | str) -> DataFrame:
     return df.withColumn("feed_date", F.to_date(col))
 
 
-def write_days(df: DataFrame, lake: str, table: str, day: Column | str | None = None) -> str:
+def write_days(df: DataFrame, lake: str, table: str, day: Column | str | None = None,
+               within: tuple[str, ...] = ()) -> str:
     """Write ``df`` into ``<lake>/daily/<table>`` partitioned by ``feed_date``.
 
     ``day`` names the column whose calendar day becomes ``feed_date``; without it
-    ``df`` must already carry ``feed_date``.  Only the days present in ``df`` are
-    replaced (dynamic partition overwrite); other days stay as they are.  A null
+    ``df`` must already carry ``feed_date``.  Columns ``within`` divide each day further.
+    Only the partitions present in ``df`` are replaced (dynamic partition overwrite); others stay as they are.  A null
     day fails the job before anything is committed.  Rows are rebalanced by day,
     so each day is written by as few tasks as its size allows (AQE splits a
     day that is too large instead of sending it to one task).
@@ -82,15 +85,8 @@ def write_days(df: DataFrame, lake: str, table: str, day: Column | str | None =
         F.when(F.col("feed_date").isNull(), F.raise_error(F.lit("feed_date is null: a row has no day")))
         .otherwise(F.col("feed_date")).cast("date"))
     target = daily_path(lake, table)
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    if estimated_bytes(df) < SMALL_WRITE_BYTES:
-        # Small input: even the largest day fits one task, so hash days over n
-        # tasks (AQE would fold a rebalance of so little data into one writer).
-        spread = checked.repartition(n, "feed_date")
-    else:
-        # Large input: AQE rebalances by day and splits a day too big for one task.
-        spread = checked.hint("rebalance", n, "feed_date")
-    writer = spread.write.partitionBy("feed_date")
+    spread = checked.hint("rebalance", "feed_date", *within)
+    writer = spread.write.partitionBy("feed_date", *within)
     if _existing(df.sparkSession, [target]):
         # Replace only the days present; the commit moves each written day into place.
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(target)
@@ -100,6 +96,26 @@ def write_days(df: DataFrame, lake: str, table: str, day: Column | str | None =
     return target
 
 
+def replace_deliveries(df: DataFrame, lake: str, table: str, delivered: DataFrame,
+                       within: tuple[str, ...] = ("shard",)) -> None:
+    """Replace the partitions that ``delivered`` names by the rows of ``df``, and no others.
+
+    Partitions are a ``feed_date`` and the columns ``within``.  A stored partition that was
+    delivered again without rows becomes empty; other shards of the day stay as they are.
+    """
+    spark, target, keys = df.sparkSession, daily_path(lake, table), ["feed_date", *within]
+    emptied = []
+    if _existing(spark, [target]):
+        stored = spark.read.schema(df.schema).parquet(target).select(*keys).distinct()
+        emptied = (stored.join(delivered.select(*keys), keys, "left_semi")
+                   .join(df.select(*keys).distinct(), keys, "left_anti").collect())
+    write_days(df, lake, table, within=within)
+    nothing = df.drop(*keys).limit(0)
+    for row in emptied:
+        folder = "/".join(f"{k}={_ESCAPED.sub(lambda m: f'%{ord(m[0]):02X}', str(row[k]))}" for k in keys)
+        nothing.write.mode("overwrite").parquet(f"{target}/{folder}")
+
+
 def read_day(spark: SparkSession, lake: str, table: str, day: str) -> DataFrame:
     """All rows of one stored day.  Invalid text raises :class:`InvalidDeliveryKey`;
     a day with nothing stored raises :class:`DeliveryNotFound`."""
@@ -114,6 +130,23 @@ def read_day(spark: SparkSession, lake: str, table: str, day: str) -> DataFrame:
         raise
 
 
+def read_whole_day(spark: SparkSession, lake: str, day: str) -> DataFrame:
+    """All stored orders, order lines, payments and reviews of one day, told apart by ``table_name``.
+
+    Opens that day's folders only.  Columns that a table lacks are null.  Raises as :func:`read_day` for
+    a day without orders.
+    """
+    parts = [read_day(spark, lake, "shop_orders", day).withColumn("table_name", F.lit("shop_orders"))]
+    for table in DAILY_TABLES[1:]:
+        try:
+            parts.append(read_day(spark, lake, table, day).withColumn("table_name", F.lit(table)))
+        except DeliveryNotFound:
+            parts.append(spark.createDataFrame([], LAKE_SCHEMAS[table]))
+    columns = dict.fromkeys(c for table in DAILY_TABLES for c in LAKE_SCHEMAS[table].names)
+    return (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+            .select("table_name", "feed_date", *columns))
+
+
 def _existing(spark: SparkSession, paths: list[str]) -> list[str]:
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
