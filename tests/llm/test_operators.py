@@ -187,6 +187,21 @@ def test_replies_find_what_they_quote(spark):
                    ("a", 4): ("hm", None, 4, 0), ("b", 1): ("", None, 1, 0), ("b", 2): ("elsewhere", None, 2, 0)}
 
 
+def test_replies_that_quote_parts(spark):
+    # Made-up mails.
+    rows = [(1, "Hi,\n\nthe train leaves at nine. Bring the blue folder\nand two pens.\n\nThanks"),
+            (2, "Hi,\n\nwho cooks on Friday?\n\nThanks"),
+            (3, "> Hi,\n>\n> the train leaves at nine.\nToo early"),  # one sentence and a greeting
+            (4, "> bring the blue\n> folder and two pens.\nI will\n> who cooks on Friday?\nMe"),  # passages of two mails
+            (5, "> Too early\n> > the train leaves at nine."),  # no words of its own
+            (6, "> \n> > Too early\n> > > the train leaves at nine.\nNo words?"),  # answers the one before
+            (7, "> lost mail\n>> Me\nstill here"),  # only the second level is known
+            (8, "> Hi,\n> nobody ever wrote this line here\nhm")]
+    mails = spark.createDataFrame([("a", *r) for r in rows], "box string, no long, text string")
+    got = {r.no: (r.reply_to, r.thread) for r in quoted_threads.link_replies(mails, ["box"], "no").collect()}
+    assert got == {1: (None, 1), 2: (None, 2), 3: (1, 1), 4: (2, 2), 5: (3, 1), 6: (5, 1), 7: (4, 2), 8: (None, 8)}
+
+
 @pytest.mark.parametrize("numbers", [[], [5], [0] * 5000, [2**64 - 1, 1, 2**60, 2**60 - 1],
                                      [random.Random(6).getrandbits(k % 64) for k in range(9000)]])
 def test_simple8b_round_trip(numbers):
