@@ -10,7 +10,9 @@ smaller doc_id.  Candidates are narrowed in three exact steps before strings are
 3. The strings of one anchor are a short fragment of text.  Equal fragments are folded.
 
 What is left is cut into partitions by anchor; in each, Burrows-Wheeler transforms of shards
-are merged to find the repeated strings and the first document of each.
+are merged to find the repeated strings and the first document of each, some anchors at a time.
+An anchor with very many fragments, such as a common short line in ever new surroundings, is not
+held by one task: its strings are spread by their hashes.
 """
 
 from __future__ import annotations
@@ -27,6 +29,11 @@ from feedlake.llm.burrows_wheeler import first_sources
 from feedlake.llm.wordhash import mix, row_chunks, utf8
 
 LENGTH, ANCHOR = 50, 24
+#: Fragments of an anchor beyond which its strings are spread.
+CROWDED = 10_000
+#: Fragments whose transforms are merged at a time.
+MERGED = 100_000
+RUNS = "key_a long, key_b long, runs array<struct<from:long,to:long,source:long>>"
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -89,11 +96,30 @@ def _fragment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                  pa.array(fragments, pa.binary())], ["anchor", "doc_id", "begin", "fragment"])
 
 
+def _whole_anchors(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+    """Join batches sorted by anchor to tables of about ``size`` rows that part no anchor."""
+    held, n = [], 0
+    for batch in batches:
+        held.append(batch)
+        n += len(batch)
+        if n >= size:
+            table = pa.Table.from_batches(held)
+            anchor = table.column("anchor").to_numpy()
+            cut = int(np.searchsorted(anchor, anchor[-1]))
+            if cut:
+                yield table.slice(0, cut)
+                held, n = table.slice(cut).to_batches(), n - cut
+    if n:
+        yield pa.Table.from_batches(held)
+
+
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per fragment, the runs of its strings that have the same first document."""
-    table = pa.Table.from_batches(batches)
-    if not len(table):
-        return
+    for table in _whole_anchors(batches, MERGED):
+        yield from _merged(table)
+
+
+def _merged(table: pa.Table) -> list[pa.RecordBatch]:
     least = first_sources(table.column("fragment").to_pylist(), table.column("first_doc").to_numpy(), LENGTH)
     runs = []
     for sources in least:
@@ -101,11 +127,28 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs.append([{"from": int(a), "to": int(b), "source": int(sources[a])}
                      for a, b in zip([0, *cuts], [*cuts, len(sources)], strict=True)])
     kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64()), ("source", pa.int64())]))
-    yield from pa.table({"key_a": table.column("key_a"), "key_b": table.column("key_b"),
-                         "runs": pa.array(runs, kind)}).to_batches(max_chunksize=10_000)
-
-
-def repeated_passages(documents: DataFrame) -> DataFrame:
+    return pa.table({"key_a": table.column("key_a"), "key_b": table.column("key_b"),
+                     "runs": pa.array(runs, kind)}).to_batches(max_chunksize=10_000)
+
+
+def _spread_repeats(fragments: DataFrame, path: str) -> DataFrame:
+    """The repeated strings of ``fragments`` as runs, found string by string; no task needs all of an anchor."""
+    spark = fragments.sparkSession
+    (fragments.groupBy("key_a", "key_b", "fragment").agg(F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc"))
+     .write.parquet(f"{path}/crowded-fragments"))
+    strings = (spark.read.parquet(f"{path}/crowded-fragments")
+               .select("*", F.explode(F.sequence(F.lit(0), F.length("fragment") - LENGTH)).alias("at"))
+               .withColumn("string", F.substring("fragment", F.col("at") + 1, F.lit(LENGTH)))
+               .select("key_a", "key_b", "first_doc", "last_doc", F.col("at").cast("long").alias("at"),
+                       F.xxhash64("string").alias("string_a"), F.xxhash64(F.lit(1), "string", F.lit(2)).alias("string_b")))
+    (strings.groupBy("string_a", "string_b").agg(F.min("first_doc").alias("source"), F.max("last_doc").alias("last"))
+     .where("source < last").drop("last").write.parquet(f"{path}/crowded-strings"))
+    repeated = broadcast_if_small(spark.read.parquet(f"{path}/crowded-strings"))
+    run = F.struct(F.col("at").alias("from"), (F.col("at") + 1).alias("to"), "source")
+    return strings.join(repeated, ["string_a", "string_b"]).groupBy("key_a", "key_b").agg(F.collect_list(run).alias("runs"))
+
+
+def repeated_passages(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, spans): byte ranges [from, to) of each text that an earlier one holds; may overlap.
 
     ``documents`` has non-null ``doc_id`` and ``text``, no text twice.  Documents without any are left out.
@@ -126,11 +169,15 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         _fragment_rows, "anchor long, doc_id long, begin long, fragment binary")
      .select("*", *keys).write.parquet(f"{path}/fragments"))
     fragments = spark.read.parquet(f"{path}/fragments")
-    distinct = (fragments.groupBy("anchor", "key_a", "key_b", "fragment").agg(F.min("doc_id").alias("first_doc"))
-                .repartition("anchor"))
-    (distinct.mapInArrow(_repeats, "key_a long, key_b long, runs array<struct<from:long,to:long,source:long>>")
-     .write.parquet(f"{path}/runs"))
-    runs = spark.read.parquet(f"{path}/runs")
+    (fragments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded).select("anchor")
+     .write.parquet(f"{path}/crowded"))
+    many = broadcast_if_small(spark.read.parquet(f"{path}/crowded"))
+    distinct = (fragments.join(many, "anchor", "left_anti").groupBy("anchor", "key_a", "key_b", "fragment")
+                .agg(F.min("doc_id").alias("first_doc")).repartition("anchor").sortWithinPartitions("anchor"))
+    distinct.mapInArrow(_repeats, RUNS).write.parquet(f"{path}/runs")
+    if not many.isEmpty():
+        _spread_repeats(fragments.join(many, "anchor", "left_semi"), path).write.mode("append").parquet(f"{path}/runs")
+    runs = spark.read.schema(RUNS).parquet(f"{path}/runs")
     return (fragments.select("doc_id", "begin", "key_a", "key_b").join(runs, ["key_a", "key_b"])
             .select("doc_id", "begin", F.expr("filter(runs, r -> r.source < doc_id)").alias("runs"))
             .where(F.size("runs") > 0).select("doc_id", "begin", F.explode("runs").alias("r"))
@@ -162,12 +209,12 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
-def remove_repeats(documents: DataFrame) -> DataFrame:
+def remove_repeats(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Cut passages out of ``documents`` (``doc_id``, ``text``) that an earlier document holds.
 
     Returns a row per document: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (separate removed
     passages) and ``kept``, the remaining UTF-8 bytes.  A null text is empty.  Strings are judged on
-    the texts as given, not on what is left of them.
+    the texts as given, not on what is left of them.  Anchors with more than ``crowded`` fragments are spread.
     """
     spark = documents.sparkSession
     path = fresh_dir(spark, "text-copies")
@@ -178,7 +225,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     (digests.join(firsts, "digest").where("doc_id > first").select("doc_id", F.lit(True).alias("copy"))
      .write.parquet(f"{path}/copies"))
     copies = broadcast_if_small(spark.read.parquet(f"{path}/copies"))
-    repeated_passages(texts.join(copies, "doc_id", "left_anti")).write.parquet(f"{path}/spans")
+    repeated_passages(texts.join(copies, "doc_id", "left_anti"), crowded).write.parquet(f"{path}/spans")
     spans = broadcast_if_small(spark.read.parquet(f"{path}/spans"))
     return (texts.join(copies, "doc_id", "left").join(spans, "doc_id", "left")
             .select("doc_id", "text", F.coalesce("copy", F.lit(False)).alias("copy"), "spans")

@@ -6,6 +6,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -121,7 +122,8 @@ def test_personal_data(spark):
     assert masked[5] == 'token = "<SECRET>" end' and masked[2] is None and masked[6] == rows[5][1]
 
 
-def test_repeated_passages(documents, texts):
+@pytest.mark.parametrize("crowded", [repeated_spans.CROWDED, 4, 0])
+def test_repeated_passages(documents, texts, crowded):
     first = {}
     for i, text in texts:
         b = (text or "").encode()
@@ -135,10 +137,19 @@ def test_repeated_passages(documents, texts):
             if first[b[k:k + 50]] < i:
                 gone[k:k + 50] = True
         expected[i] = (int(gone.sum()), bytes(np.frombuffer(b, np.uint8)[~gone]))
-    got = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in repeated_spans.remove_repeats(documents).collect()}
+    got = {r.doc_id: (r.n_removed, bytes(r.kept)) for r in repeated_spans.remove_repeats(documents, crowded).collect()}
     assert got == expected
 
 
+def test_merged_tables_hold_whole_anchors():
+    """A partition is merged in pieces, and no anchor is parted."""
+    anchor = np.repeat(np.arange(-50, 50), 7)
+    batches = pa.table({"anchor": anchor}).to_batches(max_chunksize=10)
+    got = [t.column("anchor").to_numpy() for t in repeated_spans._whole_anchors(iter(batches), 60)]
+    assert np.array_equal(np.concatenate(got), anchor) and max(map(len, got)) < 80
+    assert all(a[-1] < b[0] for a, b in zip(got, got[1:], strict=False))
+
+
 def test_language_is_learned(spark):
     rng = random.Random(2)
     rows = [(i, _sentence(rng, lang), lang) for i in range(200) for lang in WORDS]
