@@ -125,16 +125,15 @@ def link_replies(messages: DataFrame, within: list[str], order: str) -> DataFram
 
 def _threads(links: DataFrame, within: list[str], order: str) -> DataFrame:
     """Add ``thread`` and ``depth`` to (``order``, ``reply_to``) links by doubling the steps taken towards the first message."""
-    links = cut_lineage(links.withColumn("thread", F.col("reply_to")).withColumn("depth", F.lit(1)))
-    while True:
+    links = cut_lineage(links.select("*", F.col("reply_to").alias("thread"), F.lit(1).alias("depth"), F.lit(True).alias("moved")))
+    while not links.where("moved").isEmpty():
         ahead = links.select(*within, F.col(order).alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more"))
-        joined = links.join(ahead, [*within, "thread"], "left")
-        links = cut_lineage(joined.select(*within, order, "reply_to", F.coalesce("next", "thread").alias("thread"),
-                                          (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                                          F.col("next").isNotNull().alias("moved")))
-        if links.where("moved").isEmpty():
-            return links.drop("moved")
-        links = links.drop("moved")
+        joined = links.where("moved").join(ahead, [*within, "thread"], "left")
+        # Who has arrived at a first message stays there.
+        links = cut_lineage(links.where("not moved").unionByName(
+            joined.select(*within, order, "reply_to", F.coalesce("next", "thread").alias("thread"),
+                          (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("next").isNotNull().alias("moved"))))
+    return links.drop("moved")
 
 
 def as_chat(linked: DataFrame, within: list[str], order: str) -> DataFrame:
