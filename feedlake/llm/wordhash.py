@@ -35,7 +35,8 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-_BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_CASED_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
+_BYTE_VALUES = _CASED_VALUES.copy()
 _BYTE_VALUES[65:91] = _BYTE_VALUES[97:123]  # A-Z count as a-z
 
 
@@ -57,9 +58,9 @@ def row_chunks(offsets: np.ndarray, limit: int = CHUNK_BYTES) -> Iterator[tuple[
         first = last
 
 
-def hash_words(data: np.ndarray, bounds: np.ndarray,
-               separators: bytes = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of consecutive texts, A-Z read as a-z.
+def hash_words(data: np.ndarray, bounds: np.ndarray, separators: bytes = WHITE_SPACE,
+               fold_case: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of consecutive texts, A-Z read as a-z unless ``fold_case`` is false.
 
     ``bounds`` are the texts' offsets into ``data``.  Returns the words' hashes
     and each text's offsets into them.
@@ -78,7 +79,7 @@ def hash_words(data: np.ndarray, bounds: np.ndarray,
     begins[cut] = ends[cut] = True
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power_table(len(data), _BASE), out=sums[1:])
+    np.cumsum((_BYTE_VALUES if fold_case else _CASED_VALUES)[data] * _power_table(len(data), _BASE), out=sums[1:])
     words = mix((sums[ends] - sums[begins]) * _power_table(len(data), _BASE_INVERSE)[begins])
     return words, np.searchsorted(begins, bounds)
 
