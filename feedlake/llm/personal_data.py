@@ -27,15 +27,17 @@ from feedlake.config import broadcast_if_small, fresh_dir
 _LOCAL, _LABEL = "[A-Za-z0-9._%+-]", "[A-Za-z0-9-]"
 PATTERNS = {
     "email": rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@{_LABEL}++(?:\.{_LABEL}++)++",
-    "ip": r"[0-9]++(?:\.[0-9]++){3}",
+    "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
     "card": r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){12,18}+(?![ -]?[0-9])",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 #: A text without this has no match, which is quicker to see.
 _NEEDED = {"email": "@", "phone": "+"}
 SECRET = "secret"
-#: Values a secret may be: long runs of letters, digits and joining signs that hold a digit.
-VALUE = r"(?<![A-Za-z0-9_])(?=[A-Za-z_-]{0,40}+[0-9])[A-Za-z0-9][A-Za-z0-9_-]{7,}+"
+#: Values a secret may be: long runs of letters, digits and joining signs that hold a digit.  Signs before
+#: the first letter or digit belong to the match, so that every run is looked at once, but not to the value.
+VALUE = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{8,}+"
+LEAST_LENGTH = 8
 KEY_WORDS = ["account", "api", "auth", "clave", "contraseña", "credential", "iban", "jeton", "kennwort", "key",
              "konto", "passport", "password", "passwort", "passwd", "pin", "private", "pwd", "schlüssel", "secret",
              "ssn", "token"]
@@ -79,10 +81,11 @@ def _matches(documents: DataFrame, patterns: dict[str, str]) -> DataFrame:
                                                    F.split("text", p, -1).alias("between")))
                      for k, p in patterns.items()])
     rows = (hits.where(some).select("doc_id", F.explode_outer(each).alias("m")).where("m is not null")
+            # Made before they become rows, or each row would carry all matches of its text.
             .select("doc_id", "m.kind", F.expr(
-                "posexplode_outer(transform(m.found, (x, i) -> named_struct('match', x, "
-                "'gap', length(get(m.between, i)), 'before', right(get(m.between, i), 40), "
-                "'after', left(get(m.between, i + 1), 8))))").alias("i", "x"))
+                "transform(m.found, (x, i) -> named_struct('match', x, 'gap', length(get(m.between, i)), "
+                "'before', right(get(m.between, i), 40), 'after', left(get(m.between, i + 1), 8)))").alias("found"))
+            .select("doc_id", "kind", F.posexplode("found").alias("i", "x"))
             .select("doc_id", "kind", "i", "x.*"))
     so_far = Window.partitionBy("doc_id", "kind").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.length("match")).over(so_far)
@@ -191,7 +194,9 @@ def find_spans(documents: DataFrame) -> DataFrame:
     rows = documents.sparkSession.read.parquet(path)
     exact = rows.where(F.col("kind") != SECRET).select("doc_id", "kind", "start", "end")
     other = exact.select(F.col("doc_id").alias("d"), F.col("start").alias("s"), F.col("end").alias("e"))
-    own = rows.where(F.col("kind") == SECRET)
+    value = F.regexp_replace("match", "^[_-]+", "")
+    own = (rows.where(F.col("kind") == SECRET).where(F.length(value) >= LEAST_LENGTH)
+           .withColumn("start", F.col("end") - F.length(value)).withColumn("match", value))
     own = own.join(other, (F.col("doc_id") == F.col("d")) & (F.col("start") < F.col("e")) & (F.col("s") < F.col("end")),
                    "left_anti")
     return exact.unionByName(_secrets(own).select("doc_id", F.lit(SECRET).alias("kind"), "start", "end"))

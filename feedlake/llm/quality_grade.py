@@ -145,10 +145,15 @@ def grade(documents: DataFrame, model: GradeModel) -> DataFrame:
     return rows.mapInArrow(run, "doc_id long, grade int, expected_grade double, tail_probability double")
 
 
-def rated_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """``text`` and ``grade`` of the labelled documents: 0 toxic, 1 poor, 2 good."""
+def rated_documents(documents: DataFrame, labels: DataFrame, max_texts: int = TRAIN_TEXTS) -> DataFrame:
+    """``text`` and ``grade`` of labelled documents: 0 toxic, 1 poor, 2 good.
+
+    Of more than ``max_texts`` labels those with the smallest hashes of their doc_id are taken, before any text is read.
+    """
     rating = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    return documents.select("doc_id", "text").join(labels.select("doc_id", rating.alias("grade")), "doc_id")
+    chosen = (labels.select("doc_id", rating.alias("grade")).where("grade is not null")
+              .orderBy(F.xxhash64("doc_id"), "doc_id", "grade").limit(max_texts))
+    return documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
 
 def graded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ _MARK = MARK.encode()
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 #: Bytes of text encoded at a time; a longer text is encoded on its own.
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 21
 #: Corpus texts compared with the sentencepiece library before encoding.
 PARITY_TEXTS = 200
 HARD_TEXTS = ["", " ", "  two  spaces ", "a", "tab\tand\nline\r\n", " 　wide", "é é ﬁ Ａ",

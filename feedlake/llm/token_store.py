@@ -24,7 +24,7 @@ from feedlake.llm.word_encoding import PieceEncoder
 from feedlake.llm.wordhash import WHITE_SPACE, row_chunks, utf8
 
 #: Bytes of text in a run, about; a longer text is a run of its own.
-RUN_BYTES = 1 << 22
+RUN_BYTES = 1 << 21
 CHECKED_TEXTS = 200
 HARD_TEXTS = ["it's THE end, 'sample' we'll", "a1b22 c_d", "<|endoftext|>x<|ENDOFTEXT|>", "Éá é, ΣΑΣ.", "$$ ** \r\n\t x",
               "\U0001f600!ok", "don't'll", ""]

@@ -11,8 +11,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from feedlake.llm.wordhash import hash_pieces, utf8
+
 #: Distinct pieces remembered between batches; beyond it the memory is started anew.
 REMEMBERED = 800_000
+#: Pieces encoded at a time: the tokenizer's result for a piece takes far more memory than its ids.
+AT_ONCE = 1 << 13
 
 
 class PieceEncoder:
@@ -23,23 +27,38 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known = pa.array([], pa.large_string())
-        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.known = pa.array([""], pa.large_string())  # the empty piece has no ids
+        self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(2, np.int64)
+        self.hashes, self.places = np.zeros(1, np.uint64), np.zeros(1, np.int64)  # of the known pieces, by hash
+
+    def _encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of the pieces in a row, and how many each has."""
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        for at in range(0, len(pieces), AT_ONCE):
+            texts = pieces.slice(at, AT_ONCE).to_pylist()
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
+            ids.append(np.fromiter((i for e in encoded for i in e), np.uint32, int(sizes[-1].sum())))
+        return np.concatenate(ids), np.concatenate(sizes)
 
     def _places(self, pieces: pa.Array) -> np.ndarray:
         """Where each distinct piece stands in the memory, after adding the new ones."""
         if len(self.known) + len(pieces) > REMEMBERED:
             self._forget()
-        found = pc.index_in(pieces, value_set=self.known)
-        new = pieces.filter(pc.is_null(found))
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new.to_pylist(), add_special_tokens=False)]
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter((i for e in encoded for i in e), np.uint32, int(sizes.sum()))
+        data, bounds = utf8(pieces)
+        hashes = hash_pieces(data[bounds[0]:bounds[-1]], bounds[:-1] - bounds[0], bounds[1:] - bounds[0])
+        near = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        places = self.places[near]
+        new = np.flatnonzero(~pc.equal(self.known.take(pa.array(places)), pieces).to_numpy(zero_copy_only=False))
+        added = pieces.take(pa.array(new))
+        ids, sizes = self._encode(added)
+        places[new] = np.arange(len(new)) + len(self.known)
+        new = new[np.argsort(hashes[new])]
+        where = np.searchsorted(self.hashes, hashes[new])
+        self.hashes, self.places = np.insert(self.hashes, where, hashes[new]), np.insert(self.places, where, places[new])
         self.ids = np.concatenate((self.ids, ids))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
-        places = pc.fill_null(found, -1).to_numpy(zero_copy_only=False).astype(np.int64)
-        places[places < 0] = np.arange(len(new)) + len(self.known)
-        self.known = pa.concat_arrays([self.known, new])
+        self.known = pa.concat_arrays([self.known, added])
         return places
 
     def encode(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

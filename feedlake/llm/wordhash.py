@@ -78,10 +78,14 @@ def hash_words(data: np.ndarray, bounds: np.ndarray, separators: bytes = WHITE_S
     cut = inner[inside[inner] & inside[inner - 1]]  # words of two texts that touch
     begins[cut] = ends[cut] = True
     begins, ends = np.flatnonzero(begins), np.flatnonzero(ends)
+    return hash_pieces(data, begins, ends, fold_case), np.searchsorted(begins, bounds)
+
+
+def hash_pieces(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Hashes of the pieces ``data[begins[i]:ends[i]]``."""
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((_BYTE_VALUES if fold_case else _CASED_VALUES)[data] * _power_table(len(data), _BASE), out=sums[1:])
-    words = mix((sums[ends] - sums[begins]) * _power_table(len(data), _BASE_INVERSE)[begins])
-    return words, np.searchsorted(begins, bounds)
+    return mix((sums[ends] - sums[begins]) * _power_table(len(data), _BASE_INVERSE)[begins])
 
 
 _TABLES: dict[int, np.ndarray] = {}

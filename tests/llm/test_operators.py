@@ -122,6 +122,30 @@ def test_personal_data(spark):
     assert masked[5] == 'token = "<SECRET>" end' and masked[2] is None and masked[6] == rows[5][1]
 
 
+def test_personal_data_against_brute_force(spark):
+    """Made-up texts of the characters that matter, and runs of a million of them."""
+    rng = random.Random(11)
+    pieces = ["1", "12", "255", "300", ".", ".", " ", "-", "@", "a.b", "c", "+", "(", ")", "é", "4111111111111111", "+49 30 12345"]
+    texts = ["".join(rng.choice(pieces) for _ in range(rng.randrange(60))) for _ in range(400)]
+    texts += [c * 1_000_000 for c in ("1", "1.", "a-", "1-", "a.", "+1 ")] + ["x" * 60 + "q7-" + "y" * 50]
+
+    def luhn(digits):
+        twice = [int(d) * (1 + k % 2) for k, d in enumerate(reversed(digits))]
+        return sum(d // 10 + d % 10 for d in twice) % 10 == 0
+
+    rules = {"email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(x) < 256 for x in m.split("."))),
+             "card": (r"[0-9]([ -]?[0-9])+", lambda m: 13 <= len(x := re.sub("[^0-9]", "", m)) <= 19 and luhn(x)),
+             "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda m: 9 <= len(re.sub("[^0-9]", "", m)) <= 15)}
+    expected = {(i, kind, m.start(), m.end()) for i, text in enumerate(texts) if len(text) < 9999
+                for kind, (pattern, keeps) in rules.items() for m in re.finditer(pattern, text) if keeps(m[0])}
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {tuple(r) for r in personal_data.find_spans(documents).collect()}
+    assert {r for r in got if r[1] != "secret" and len(texts[r[0]]) < 9999} == expected
+    rows = personal_data._matches(documents.where("doc_id = 406"), {"secret": personal_data.VALUE}).collect()
+    assert [(r.start, r.end) for r in rows] == [(0, 113)]
+
+
 @pytest.mark.parametrize("crowded", [repeated_spans.CROWDED, 4, 0])
 def test_repeated_passages(documents, texts, crowded):
     first = {}
