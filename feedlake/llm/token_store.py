@@ -84,6 +84,8 @@ _ENCODERS: dict[tuple[int, bool], TextEncoder] = {}  # kept while a Python worke
 
 
 def _encoder(definition: str, by_pieces: bool) -> TextEncoder:
+    # Every core has a task of its own; threads would only wait for each other.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     key = zlib.crc32(definition.encode()), by_pieces
     if key not in _ENCODERS:
         _ENCODERS[key] = TextEncoder(definition)

@@ -13,8 +13,8 @@ import pyarrow.compute as pc
 
 from feedlake.llm.wordhash import hash_pieces, utf8
 
-#: Distinct pieces remembered between batches; beyond it the memory is started anew.
-REMEMBERED = 800_000
+#: Distinct pieces remembered between batches; beyond it those go that were not met again.
+REMEMBERED = 300_000
 #: Pieces encoded at a time: the tokenizer's result for a piece takes far more memory than its ids.
 AT_ONCE = 1 << 13
 
@@ -30,6 +30,21 @@ class PieceEncoder:
         self.known = pa.array([""], pa.large_string())  # the empty piece has no ids
         self.ids, self.starts = np.zeros(0, np.uint32), np.zeros(2, np.int64)
         self.hashes, self.places = np.zeros(1, np.uint64), np.zeros(1, np.int64)  # of the known pieces, by hash
+        self.met_again = np.ones(1, bool)
+
+    def _forget_rare(self) -> None:
+        """Keep the pieces that were met again since they were added or last kept."""
+        kept = np.flatnonzero(self.met_again)
+        if len(kept) > REMEMBERED // 2:
+            self._forget()
+            return
+        sizes = np.diff(self.starts)[kept]
+        starts = np.concatenate(([0], np.cumsum(sizes)))
+        self.ids = self.ids[np.repeat(self.starts[kept] - starts[:-1], sizes) + np.arange(starts[-1])]
+        self.starts, self.known = starts, self.known.take(pa.array(kept))
+        by_hash = self.met_again[self.places]
+        self.hashes, self.places = self.hashes[by_hash], (np.cumsum(self.met_again) - 1)[self.places[by_hash]]
+        self.met_again = np.arange(len(kept)) == 0
 
     def _encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the pieces in a row, and how many each has."""
@@ -44,12 +59,14 @@ class PieceEncoder:
     def _places(self, pieces: pa.Array) -> np.ndarray:
         """Where each distinct piece stands in the memory, after adding the new ones."""
         if len(self.known) + len(pieces) > REMEMBERED:
-            self._forget()
+            self._forget_rare()
         data, bounds = utf8(pieces)
         hashes = hash_pieces(data[bounds[0]:bounds[-1]], bounds[:-1] - bounds[0], bounds[1:] - bounds[0])
         near = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
         places = self.places[near]
-        new = np.flatnonzero(~pc.equal(self.known.take(pa.array(places)), pieces).to_numpy(zero_copy_only=False))
+        same = pc.equal(self.known.take(pa.array(places)), pieces).to_numpy(zero_copy_only=False)
+        self.met_again[places[same]] = True
+        new = np.flatnonzero(~same)
         added = pieces.take(pa.array(new))
         ids, sizes = self._encode(added)
         places[new] = np.arange(len(new)) + len(self.known)
@@ -59,6 +76,7 @@ class PieceEncoder:
         self.ids = np.concatenate((self.ids, ids))
         self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(sizes)))
         self.known = pa.concat_arrays([self.known, added])
+        self.met_again = np.concatenate((self.met_again, np.zeros(len(added), bool)))
         return places
 
     def encode(self, data: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from feedlake.llm import (decontaminate, hamming_search, language_id, ngram_join, personal_data, quality_grade,
-                          quoted_threads, repeated_spans, sentencepiece_codec, simple8b, token_store)
+                          quoted_threads, repeated_spans, sentencepiece_codec, simple8b, token_store,
+                          word_encoding)
 
 WORDS = {"en": "the thing was with that from other there", "de": "der sich nicht schon über eine auch zwischen"}
 
@@ -256,6 +257,20 @@ def test_stored_tokens(spark, documents, texts):
         start += len(ids)
 
 
+def test_pieces_are_remembered(monkeypatch):
+    """Ids stay right while rare pieces are forgotten, and frequent ones are encoded once."""
+    monkeypatch.setattr(word_encoding, "REMEMBERED", 60)
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    encoder, rng = word_encoding.PieceEncoder(tokenizer), random.Random(12)
+    for k in range(40):
+        pieces = ["the", "", "é", "und"] + [f"{rng.choice('abc')}{k}x{rng.randrange(9)}" for _ in range(rng.randrange(50))]
+        data = np.frombuffer("".join(pieces).encode(), np.uint8)
+        ids, offsets = encoder.encode(data, np.cumsum([0, *(len(p.encode()) for p in pieces)]))
+        for i, piece in enumerate(pieces):
+            assert ids[offsets[i]:offsets[i + 1]].tolist() == tokenizer.encode(piece, add_special_tokens=False).ids
+    assert "the" in encoder.known.to_pylist()[:5] and len(encoder.known) <= 60
+
+
 def test_sentencepiece_texts_decode(documents, texts):
     got = {r.doc_id: r for r in sentencepiece_codec.encode(documents, sentencepiece_codec.default_model()).collect()}
     assert set(got) == {i for i, _ in texts} and all(r.decodes for r in got.values())
