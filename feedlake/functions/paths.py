@@ -35,9 +35,10 @@ def shard(path: Column | str) -> Column:
     return F.regexp_extract(F.col(path) if isinstance(path, str) else path, r"^(.*)/[^/]*$", 1)
 
 
-def shard_name(path: Column | str) -> Column:
-    """Name of the folder holding a file, the same wherever the landing folders lie."""
-    return file_name(shard(path))
+def shard_key(path: Column | str) -> Column:
+    """A short name for the folder holding a file: its last part, and a digest that tells folders of one name apart."""
+    folder = F.regexp_replace(shard(path), "^[a-z0-9]+:/+", "/")  # with or without a file system's name
+    return F.concat_ws("-", file_name(folder), F.substring(F.sha2(folder, 256), 1, 12))
 
 
 def delivery_key(path: Column | str) -> Column:

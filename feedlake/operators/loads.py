@@ -53,6 +53,7 @@ def type_records(raw: DataFrame, entry_name: str) -> DataFrame:
     Keeps ``archive_path``, ``modification_time``, ``entry_name`` and ``record_no``
     and adds ``feed_date`` (the archive's day; null for snapshots).  A record
     with the wrong number of fields is bad with column ``*`` and no value.
+    A ``delivery_no`` is kept too.
     """
     schema = LAKE_SCHEMAS[ENTRY_TABLES[entry_name]]
     cols = _typed_columns(schema)
@@ -64,7 +65,7 @@ def type_records(raw: DataFrame, entry_name: str) -> DataFrame:
     bad_value = F.when(~shape, F.coalesce(*[F.when(f, rawc) for _, rawc, f in failed]))
     return (raw.where(F.col("entry_name") == entry_name)
             .select("archive_path", "modification_time", "entry_name", "record_no",
-                    strict_date(delivery_key("archive_path")).alias("feed_date"),
+                    *[c for c in raw.columns if c == "delivery_no"], strict_date(delivery_key("archive_path")).alias("feed_date"),
                     *[typed.alias(name) for name, _, typed in cols],
                     (shape | any_failed).alias("is_bad"),
                     bad_column.alias("bad_column"), bad_value.alias("bad_value")))

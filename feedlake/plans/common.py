@@ -18,3 +18,9 @@ def feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return read_table(spark, tables_dir, name)
+
+
+def updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files delivered after those of the feed, numbered in order of their delivery."""
+    path = f"{tables_dir}/feed_updates.parquet"
+    return read_feed_table(spark, path, "delivery_no")

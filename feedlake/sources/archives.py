@@ -38,11 +38,11 @@ _MAX_FIELDS = 1024
 _CSV_BLOCK = 16 << 20
 
 
-def read_feed_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table of delivered files (path, modification_time, length, content)."""
+def read_feed_table(spark: SparkSession, path: str, *extra: str) -> DataFrame:
+    """A Parquet table of delivered files (path, modification_time, length, content, and columns ``extra``)."""
     return spark.read.parquet(path).select(
         "path", F.col("modification_time").cast("timestamp_ntz").alias("modification_time"),
-        F.col("length").cast("bigint").alias("length"), "content")
+        F.col("length").cast("bigint").alias("length"), "content", *extra)
 
 
 # Schema of Spark's ``binaryFile`` source (a stream must declare it).
@@ -405,6 +405,61 @@ def _raw_schema(width: int) -> T.StructType:
         + [T.StructField(f"c{j}", T.StringType()) for j in range(width)])
 
 
+def _records(zf: zipfile.ZipFile, latest: dict[str, zipfile.ZipInfo], declared: dict[str, list[str]], width: int,
+             archive: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """The records of the declared CSV entries; the columns ``archive`` are the same in every row."""
+    for name in sorted(set(declared) & set(latest)):
+        for cells, first, bad in _entry_batches(lambda info=latest[name]: zf.open(info), declared[name], width):
+            n = len(cells[0])
+            own = {**{k: [v] * n for k, v in archive.items()}, "entry_name": [name] * n,
+                   "record_no": range(first, first + n), "bad_shape": bad if bad is not None else [False] * n}
+            arrays = [pa.array(own[f.name], f.type) for f in list(schema)[:-width]]
+            yield from pa.Table.from_arrays(arrays + list(cells), schema=schema).to_batches(max_chunksize=_OUT_BATCH)
+
+
+#: ``entry_name`` of the rows that say how a whole archive was found.
+VERDICT = "(archive)"
+
+
+def read_deliveries(feed: DataFrame, declared: dict[str, list[str]], whole: bool = True) -> DataFrame:
+    """Records and verdicts of all archives, in one pass over their bytes.
+
+    Rows are those of :func:`read_csv_entries` with the feed's ``delivery_no`` (-1 if it has none).
+    Each file also has a row with the entry name :data:`VERDICT`: ``c0`` is ``ok``, ``corrupt``,
+    ``unsafe_path`` or ``damaged``, ``c1`` the first error and ``c2`` the declared entries it holds, one a
+    line.  Archives that are not ``ok`` have no other rows.  Without ``whole`` only damage in declared
+    entries counts.
+    """
+    width = max(3, *(len(c) for c in declared.values()))
+    schema = T.StructType([T.StructField("delivery_no", T.LongType()), *_raw_schema(width)])
+    kinds = {T.LongType(): pa.int64(), T.BooleanType(): pa.bool_(), T.TimestampNTZType(): pa.timestamp("us")}
+    arrow_schema = pa.schema([(f.name, kinds.get(f.dataType, pa.string())) for f in schema])
+
+    def judge(zf, err) -> tuple[str, str | None, dict[str, zipfile.ZipInfo]]:
+        if zf is None:
+            return "corrupt", err, {}
+        latest = _sound_entries(zf)
+        if latest is None:
+            return "unsafe_path", next(i.filename for i in zf.infolist() if not normalize_entry(i.filename)[0]), {}
+        damage = entry_damage(zf, zf.infolist() if whole else [latest[n] for n in sorted(declared) if n in latest])
+        return ("damaged", ": ".join(damage), {}) if damage else ("ok", None, latest)
+
+    def run(batches):
+        for batch in batches:
+            for i, path, zf, err in archives_in(batch):
+                archive = {"delivery_no": batch.column("delivery_no")[i].as_py(), "archive_path": path,
+                           "modification_time": batch.column("modification_time")[i].cast(pa.timestamp("us")).as_py()}
+                status, error, latest = judge(zf, err)
+                held = "\n".join(sorted(set(declared) & set(latest)))
+                verdict = {**archive, "entry_name": VERDICT, "bad_shape": False, "c0": status, "c1": error, "c2": held}
+                yield pa.RecordBatch.from_pylist([verdict], arrow_schema)
+                yield from _records(zf, latest, declared, width, archive, arrow_schema)
+
+    number = F.col("delivery_no") if "delivery_no" in feed.columns else F.lit(-1)
+    numbered = feed.withColumn("delivery_no", number.cast("long"))
+    return numbered.select(*source_columns(numbered, "modification_time", "delivery_no")).mapInArrow(run, schema)
+
+
 def read_csv_entries(feed: DataFrame, declared: dict[str, list[str]]) -> DataFrame:
     """Every record of the wanted CSV entries of every *sound* archive, as text.
 
@@ -439,23 +494,56 @@ def read_csv_entries(feed: DataFrame, declared: dict[str, list[str]]) -> DataFra
                 if entry_damage(zf, [latest[n] for n in sorted(wanted) if n in latest]):
                     continue
                 mt = mtimes[i].cast(pa.timestamp("us")).as_py()
-                for name in sorted(wanted):
-                    info = latest.get(name)
-                    if info is None:
-                        continue
-                    for cells, first, bad in _entry_batches(lambda: zf.open(info), wanted[name], width):
-                        n = len(cells[0])
-                        arrays = [pa.array([path] * n, pa.string()),
-                                  pa.array([mt] * n, pa.timestamp("us")),
-                                  pa.array([name] * n, pa.string()),
-                                  pa.array(range(first, first + n), pa.int64()),
-                                  pa.array(bad if bad is not None else [False] * n, pa.bool_())]
-                        table = pa.Table.from_arrays(arrays + list(cells), schema=arrow_schema)
-                        yield from table.to_batches(max_chunksize=_OUT_BATCH)
+                yield from _records(zf, latest, wanted, width, {"archive_path": path, "modification_time": mt}, arrow_schema)
 
     return feed.select(*source_columns(feed, "modification_time")).mapInArrow(run, schema)
 
 
+CONTENT_SCHEMA = T.StructType([
+    T.StructField("delivery_no", T.LongType()), T.StructField("archive_path", T.StringType()),
+    T.StructField("entry_index", T.LongType()), T.StructField("entry_name", T.StringType()),
+    T.StructField("block_no", T.LongType()), T.StructField("content", T.BinaryType()),
+    T.StructField("intact", T.BooleanType())])
+
+
+def read_entry_blocks(feed: DataFrame, names: list[str], block_bytes: int = 1 << 16) -> DataFrame:
+    """The bytes of chosen entries, in blocks of ``block_bytes``, without unpacking anything else.
+
+    An entry is chosen if its normalised path is one of ``names``; repeated names are all kept.  Its
+    blocks, joined by ``block_no``, are the entry exactly; an empty entry has one empty block.  An entry
+    that cannot be inflated or fails its checksum has a single row without content, ``intact`` false: it
+    is read through once before any block is given out, so memory holds a few blocks whatever its size.
+    Files that are no readable archive have no rows.  ``delivery_no`` is -1 if the feed has none.
+    """
+    wanted, columns = set(names), CONTENT_SCHEMA.names
+    types = [pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.binary(), pa.bool_()]
+
+    def blocks(zf, info):
+        if entry_damage(zf, [info]):
+            yield 0, None, False
+            return
+        with zf.open(info) as body:
+            number, content = 0, body.read(block_bytes)
+            while content or not number:
+                yield number, content, True
+                number, content = number + 1, body.read(block_bytes)
+
+    def run(batches):
+        for batch in batches:
+            numbers = batch.column("delivery_no").to_pylist()
+            for i, path, zf, _ in archives_in(batch):
+                for index, info in enumerate(zf.infolist() if zf is not None else []):
+                    if info.filename.endswith("/") or normalize_entry(info.filename)[1] not in wanted:
+                        continue
+                    for block in blocks(zf, info):
+                        row = (numbers[i], path, index, info.filename, *block)
+                        yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], columns)
+
+    number = F.col("delivery_no") if "delivery_no" in feed.columns else F.lit(-1)
+    numbered = feed.where(F.col("path").endswith(".zip")).withColumn("delivery_no", number.cast("long"))
+    return numbered.select(*source_columns(numbered, "delivery_no")).mapInArrow(run, CONTENT_SCHEMA)
+
+
 HEADER_SCHEMA = T.StructType([
     T.StructField("archive_path", T.StringType()),
     T.StructField("entry_name", T.StringType()),

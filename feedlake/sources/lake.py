@@ -20,6 +20,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake.schemas import LAKE_SCHEMAS, SNAPSHOTS
 
@@ -130,6 +131,17 @@ def read_day(spark: SparkSession, lake: str, table: str, day: str) -> DataFrame:
         raise
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    return bool(_existing(spark, [path]))
+
+
+def read_delivered(spark: SparkSession, lake: str, table: str) -> DataFrame:
+    """All delivered rows of a daily table, with ``feed_date`` and ``shard``; none before the first load."""
+    schema = T.StructType([*LAKE_SCHEMAS[table], T.StructField("feed_date", T.DateType()), T.StructField("shard", T.StringType())])
+    path = daily_path(lake, table)
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_whole_day(spark: SparkSession, lake: str, day: str) -> DataFrame:
     """All stored orders, order lines, payments and reviews of one day, told apart by ``table_name``.
 
