@@ -16,6 +16,8 @@ BLOCK = 4096
 #: Selector n: how many numbers a word holds, and the bits of each.
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 WIDTHS = 60 // COUNTS
+#: First selector that is wide enough, for numbers of up to 16 bits.
+_SMALL = sum((np.arange(1 << 16) >= 1 << int(w)).astype(np.int8) for w in WIDTHS[:-1])
 
 
 class Packed(NamedTuple):
@@ -36,8 +38,9 @@ def pack(numbers: np.ndarray) -> Packed:
     escapes = numbers[escape_at]
     numbers[escape_at] = 0
     need = np.zeros(-(-size // BLOCK) * BLOCK, np.int8)  # first selector that is wide enough
-    for width in WIDTHS[:-1]:
-        need[:size] += numbers >= np.uint64(1 << int(width))
+    need[:size] = _SMALL[np.minimum(numbers, np.uint64(0xFFFF)).astype(np.uint16)]
+    large = np.flatnonzero(numbers >> np.uint64(16))
+    need[large] = sum((numbers[large] >= np.uint64(1 << int(w))).astype(np.int8) for w in WIDTHS[:-1])
     need = np.pad(need.reshape(-1, BLOCK), ((0, 0), (0, int(COUNTS[0]))))
     end = np.minimum((np.arange(size) // BLOCK + 1) * BLOCK, size)
     choice = np.full((len(need), BLOCK), len(COUNTS) - 1, np.int8)
@@ -60,10 +63,12 @@ def pack(numbers: np.ndarray) -> Packed:
     words = chosen.astype(np.uint64) << np.uint64(60)
     for s, (count, width) in enumerate(zip(COUNTS, WIDTHS, strict=True)):
         own = np.flatnonzero(chosen == s)
-        for k in range(count):
-            place = starts[own] + k
-            value = np.where(place < end[starts[own]], numbers[np.minimum(place, size - 1)], 0) if size else place
-            words[own] |= value.astype(np.uint64) << np.uint64(k * width)
+        place, packed = starts[own], words[own]
+        room = end[place] - place  # the last word of a block may hold fewer numbers
+        for k in range(count if len(own) else 0):
+            inside = slice(None) if room.min() > k else np.flatnonzero(room > k)
+            packed[inside] |= numbers[place[inside] + k] << np.uint64(k * width)
+        words[own] = packed
     return Packed(size, words, np.searchsorted(starts, np.arange(0, size, BLOCK)), escape_at, escapes)
 
 

@@ -33,6 +33,8 @@ STORE = ("part int, run int, size long, doc_ids array<long>, n_tokens array<long
 
 _LETTER = np.zeros(256, bool)
 _LETTER[65:91] = _LETTER[97:123] = True
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[65:91] += 32
 _SPACE = np.zeros(256, bool)
 _SPACE[list(WHITE_SPACE)] = True
 
@@ -41,16 +43,16 @@ class TextEncoder:
     """Encodes whole texts, piece by piece where the tokenizer allows it.
 
     Tokenizers that drop white space and never join letters with other signs give a text
-    the ids of its pieces.  Whether this one does is tried on sample texts; if not, texts
-    are encoded whole.
+    the ids of its pieces; many also read A-Z as a-z, which leaves fewer distinct pieces.
+    Whether this one does is tried on sample texts; if not, texts are encoded as they are.
     """
 
-    def __init__(self, definition: str) -> None:
+    def __init__(self, definition: str, by_pieces: bool = True, folds_case: bool = True) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.pieces = PieceEncoder(self.tokenizer)
-        self.by_pieces = True
+        self.by_pieces, self.folds_case = by_pieces, folds_case
         self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def agrees(self, texts: list[str]) -> bool:
@@ -64,6 +66,7 @@ class TextEncoder:
         data, bounds = data[bounds[0]:bounds[-1]], bounds - bounds[0]
         begins = np.zeros(len(data) + 1, bool)
         if self.by_pieces and len(data):
+            source, data = data, _FOLDED[data] if self.folds_case else data
             letter, space = _LETTER[data], _SPACE[data]
             begins[1:-1] = (letter[:-1] & ~letter[1:] & (data[1:] < 128)) | (space[:-1] & ~space[1:])
             text = data.tobytes()
@@ -73,6 +76,8 @@ class TextEncoder:
                 while at >= 0:
                     row = np.searchsorted(bounds, at, "right") - 1
                     begins[bounds[row]:bounds[row + 1]] = False
+                    if self.folds_case:
+                        data[bounds[row]:bounds[row + 1]] = source[bounds[row]:bounds[row + 1]]
                     at = lower.find(token, int(bounds[row + 1]))
         begins[bounds] = True
         cuts = np.flatnonzero(begins)
@@ -80,16 +85,15 @@ class TextEncoder:
         return ids, offsets[np.searchsorted(cuts, bounds)]
 
 
-_ENCODERS: dict[tuple[int, bool], TextEncoder] = {}  # kept while a Python worker lives
+_ENCODERS: dict[tuple[int, bool, bool], TextEncoder] = {}  # kept while a Python worker lives
 
 
-def _encoder(definition: str, by_pieces: bool) -> TextEncoder:
+def _encoder(definition: str, *ways: bool) -> TextEncoder:
     # Every core has a task of its own; threads would only wait for each other.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    key = zlib.crc32(definition.encode()), by_pieces
+    key = zlib.crc32(definition.encode()), *ways
     if key not in _ENCODERS:
-        _ENCODERS[key] = TextEncoder(definition)
-        _ENCODERS[key].by_pieces = by_pieces
+        _ENCODERS[key] = TextEncoder(definition, *ways)
     return _ENCODERS[key]
 
 
@@ -101,11 +105,12 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, path: str, end_id: i
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
     sample = [r.text for r in documents.select("text").where("text is not null").limit(CHECKED_TEXTS).collect()]
-    by_pieces = TextEncoder(definition).agrees(HARD_TEXTS + sample)
+    ways = next(w for w in ((True, True), (True, False), (False, False))
+                if not w[0] or TextEncoder(definition, *w).agrees(HARD_TEXTS + sample))
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number, part = _encoder(shared.value, by_pieces), 0, TaskContext.get().partitionId()
+        encoder, number, part = _encoder(shared.value, *ways), 0, TaskContext.get().partitionId()
         for batch in batches:
             data, bounds = utf8(batch.column("text"))
             for a, b in row_chunks(bounds, RUN_BYTES):

@@ -245,8 +245,9 @@ def test_simple8b_round_trip(numbers):
     assert np.array_equal(simple8b.unpack(simple8b.pack(numbers)), numbers)
 
 
-def test_stored_tokens(spark, documents, texts):
-    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])  # the second one tells cases apart
+def test_stored_tokens(spark, documents, texts, name):
+    file = os.path.join(os.environ["TOKENIZER_DIR"], name)
     path = token_store.fresh_dir(spark, "test")
     token_store.write_tokens(documents, file, path, end_id=1)
     got = {r.doc_id: (r.start, r.n_tokens, r.ids_crc32) for r in token_store.read_digests(spark, path).collect()}
