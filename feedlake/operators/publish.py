@@ -1,32 +1,37 @@
-"""Packing lake tables into ZIP deliveries: one archive per key, written in parallel.
-
-Rows become CSV lines with Spark expressions; one shuffle puts each
-delivery's lines in one partition, sorted by (key, entry, line); each task
-then streams its sorted rows into ZIP archives.  Because lines are sorted by
-content and every archive entry carries a fixed timestamp, the same input
-gives the same bytes however it was partitioned.  An archive is written under a
-temporary name and moved into place when complete.
-
-One archive is one task: ZIP files cannot be written in parallel, so the
-largest delivery bounds the slowest task.  Rows are streamed, never held.
+"""Packing lake tables into ZIP deliveries, compressed by many tasks even for one archive.
+
+Rows become CSV lines with Spark expressions.  An entry's lines are dealt into blocks by
+their hashes, as many as its size calls for, and each block is sorted and compressed by some
+task.  Deflated blocks can follow each other in one entry, so the last step only joins
+bytes: one task per archive streams its blocks into place and works out the entry's checksum
+from those of the blocks.  Blocks are staged in the shared folder, so a lost executor costs
+a few of them.
+
+Blocks depend on the lines alone and every entry carries a fixed timestamp: the same input
+gives the same bytes however it was partitioned.  An archive is written under a temporary
+name and moved into place when complete.
 """
 
 from __future__ import annotations
 
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedlake.config import broadcast_if_small, fresh_dir
 from feedlake.functions.csvtext import csv_header, csv_line
 from feedlake.sources.storage import filesystem, temp_path
 
 # Timestamp stored on every entry, so archives do not depend on when they were written.
 ENTRY_TIME = (1980, 1, 1, 0, 0, 0)
+#: Bytes of lines in a compressed block, about.
+BLOCK_BYTES = 32 << 20
 
 PACK_SCHEMA = T.StructType([
     T.StructField("delivery_key", T.StringType()),
@@ -46,80 +51,148 @@ def entry_lines(df: DataFrame, key: str, entry_name: str) -> DataFrame:
                      F.lit(entry_name).alias("entry_name"), csv_line(schema).alias("line"))
 
 
-def pack(lines: DataFrame, headers: dict[str, str], root: str, partitions: int | None = None) -> DataFrame:
+def _times_x(columns: list[int], value: int) -> int:
+    """A 32x32 bit matrix, given by columns, times a vector of bits."""
+    out = 0
+    for column in columns:
+        if value & 1:
+            out ^= column
+        value >>= 1
+    return out
+
+
+def joined_crc(first: int, second: int, second_bytes: int) -> int:
+    """CRC-32 of two byte strings in a row, from their own checksums and the second one's length."""
+    move = [0xEDB88320, *(1 << k for k in range(31))]  # what one more zero bit does to a checksum
+    for _ in range(3):
+        move = [_times_x(move, c) for c in move]
+    while second_bytes:
+        if second_bytes & 1:
+            first = _times_x(move, first)
+        move = [_times_x(move, c) for c in move]
+        second_bytes >>= 1
+    return first ^ second
+
+
+_BLOCK = "delivery_key string, entry_name string, block long, n_rows long, n_bytes long, crc long, body binary"
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per block of sorted lines; the deflated body can be followed by others."""
+    names = [c.split()[0] for c in _BLOCK.split(", ")]
+    current, state = None, None
+
+    def finished() -> pa.RecordBatch:
+        rows, size, crc, parts, deflate = state
+        parts.append(deflate.flush(zlib.Z_FULL_FLUSH))
+        types = [pa.string(), pa.string(), *[pa.int64()] * 4, pa.binary()]
+        values = [*current, rows, size, crc, b"".join(parts)]
+        return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types, strict=True)], names)
+
+    for batch in batches:
+        keys = list(zip(*(batch.column(c).to_pylist() for c in names[:3]), strict=True))
+        texts = batch.column("line")
+        starts = [i for i, k in enumerate(keys) if i == 0 or k != keys[i - 1]]
+        for a, b in zip(starts, [*starts[1:], len(keys)], strict=True):
+            if keys[a] != current:
+                if current is not None:
+                    yield finished()
+                current, state = keys[a], [0, 0, 0, [], zlib.compressobj(6, zlib.DEFLATED, -15)]
+            data = ("\n".join(texts.slice(a, b - a).to_pylist()) + "\n").encode()
+            state[:3] = state[0] + b - a, state[1] + len(data), zlib.crc32(data, state[2])
+            state[3].append(state[4].compress(data))
+    if current is not None:
+        yield finished()
+
+
+class _ArchiveWriter:
+    """Writes one archive whose entries' bodies arrive as deflated blocks."""
+
+    def __init__(self, fs, path: str) -> None:
+        self.fs, self.path, self.tmp = fs, path, temp_path(path)
+        self.stream = fs.open_output_stream(self.tmp)
+        self.zf = zipfile.ZipFile(self.stream, "w", zipfile.ZIP_DEFLATED)
+        self.info = None
+
+    def add(self, entry: str, header: str, n_bytes: int, crc: int, body: bytes) -> None:
+        if self.info is None or self.info.filename != entry:
+            self.end_entry()
+            self.info = zipfile.ZipInfo(entry, date_time=ENTRY_TIME)
+            self.info.compress_type, self.info.external_attr = zipfile.ZIP_DEFLATED, 0o644 << 16
+            self.info.flag_bits |= 8  # sizes and checksum follow the body
+            self.info.CRC = self.info.compress_size = self.info.file_size = 0
+            self.info.header_offset = self.zf.fp.tell()
+            self.zf.fp.write(self.info.FileHeader(zip64=True))
+            line, deflate = (header + "\n").encode(), zlib.compressobj(6, zlib.DEFLATED, -15)
+            self._append(len(line), zlib.crc32(line), deflate.compress(line) + deflate.flush(zlib.Z_FULL_FLUSH))
+        self._append(n_bytes, crc, body)
+
+    def _append(self, n_bytes: int, crc: int, body: bytes) -> None:
+        self.zf.fp.write(body)
+        self.info.CRC = joined_crc(self.info.CRC, crc, n_bytes)
+        self.info.file_size += n_bytes
+        self.info.compress_size += len(body)
+
+    def end_entry(self) -> None:
+        if self.info is not None:
+            self._append(0, 0, b"\x03\0")  # an empty last block
+            self.zf.fp.write(struct.pack("<4sLQQ", b"PK\7\x08", self.info.CRC, self.info.compress_size, self.info.file_size))
+            self.zf.filelist.append(self.info)
+            self.zf.NameToInfo[self.info.filename] = self.info
+            self.zf.start_dir = self.zf.fp.tell()
+
+    def close(self) -> None:
+        self.end_entry()
+        self.zf.close()
+        self.stream.close()
+        self.fs.move(self.tmp, self.path)
+
+
+def pack(lines: DataFrame, headers: dict[str, str], root: str, partitions: int | None = None,
+         block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Write ``<root>/<delivery_key>.zip`` for every key of ``lines``.
 
-    ``lines`` has (delivery_key, entry_name, line); ``headers`` gives each
-    entry's header line.  Entries are written in name order, lines in sorted
-    order, each ending in ``\\n``.  Returns one row per written entry with its
-    record count.  The write happens when the result is evaluated; evaluate it once.
+    ``lines`` has (delivery_key, entry_name, line); ``headers`` gives each entry's header line.  Entries are
+    written in name order.  The lines of an entry of up to ``block_bytes`` are sorted; a larger one is a row
+    of sorted blocks.  Each line ends in ``\\n``.  Returns one row per written entry with its record count.
+    Blocks are compressed at once; archives are written when the result is evaluated; evaluate it once.
     """
-    spark = lines.sparkSession
+    spark, entry_key = lines.sparkSession, ["delivery_key", "entry_name"]
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (lines.repartition(n, "delivery_key")
-               .sortWithinPartitions("delivery_key", "entry_name", "line"))
+    blocks = lines.groupBy(*entry_key).agg(F.ceil(F.sum(F.octet_length("line") + 1) / block_bytes).alias("n_blocks"))
+    staged = fresh_dir(spark, "blocks")
+    (lines.join(broadcast_if_small(blocks), entry_key)
+     .select(*entry_key, F.pmod(F.xxhash64("line"), "n_blocks").alias("block"), "line")
+     .repartition(n, *entry_key, "block").sortWithinPartitions(*entry_key, "block", "line")
+     .mapInArrow(_compress, _BLOCK).write.parquet(staged))
     hdrs = dict(headers)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fs, base = filesystem(root)
         fs.create_dir(base, recursive=True)
-        out_rows: list[dict] = []
-        state = {"key": None, "zf": None, "stream": None, "tmp": None, "entry": None,
-                 "fh": None, "count": 0}
-
-        def close_entry():
-            if state["fh"] is not None:
-                state["fh"].close()
-                out_rows.append({"delivery_key": state["key"],
-                                 "archive_path": f"{base}/{state['key']}.zip",
-                                 "entry_name": state["entry"], "n_rows": state["count"]})
-            state.update(fh=None, entry=None, count=0)
-
-        def close_archive():
-            close_entry()
-            if state["zf"] is not None:
-                state["zf"].close()
-                state["stream"].close()
-                fs.move(state["tmp"], f"{base}/{state['key']}.zip")
-            state.update(zf=None, stream=None, tmp=None, key=None)
+        key, archive, counts = None, None, {}
+
+        def finished() -> pa.RecordBatch:
+            archive.close()
+            return pa.RecordBatch.from_pylist([{"delivery_key": key, "archive_path": archive.path, "entry_name": e, "n_rows": c}
+                                               for e, c in counts.items()], schema=_PACK_ARROW)
 
         for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            keys, entries, texts = (batch.column(c) for c in ("delivery_key", "entry_name", "line"))
-            # Rows arrive sorted by (key, entry): cut the batch into runs of one
-            # entry of one archive and write each run with a single call.
-            changed = pc.or_(pc.not_equal(keys.slice(1), keys.slice(0, len(keys) - 1)),
-                             pc.not_equal(entries.slice(1), entries.slice(0, len(entries) - 1)))
-            starts = [0] + [i + 1 for i in pc.indices_nonzero(changed).to_pylist()] + [batch.num_rows]
-            for a, b in zip(starts[:-1], starts[1:]):
-                key, entry = keys[a].as_py(), entries[a].as_py()
-                if key != state["key"]:
-                    close_archive()
-                    final = f"{base}/{key}.zip"
-                    state["tmp"] = temp_path(final)
-                    state["stream"] = fs.open_output_stream(state["tmp"])
-                    state["zf"] = zipfile.ZipFile(state["stream"], "w", zipfile.ZIP_DEFLATED)
-                    state["key"] = key
-                if entry != state["entry"]:
-                    close_entry()
-                    info = zipfile.ZipInfo(entry, date_time=ENTRY_TIME)
-                    info.compress_type = zipfile.ZIP_DEFLATED
-                    info.external_attr = 0o644 << 16
-                    state["fh"] = state["zf"].open(info, "w", force_zip64=True)
-                    state["fh"].write((hdrs[entry] + "\n").encode("utf-8"))
-                    state["entry"] = entry
-                run = texts.slice(a, b - a).to_pylist()
-                state["fh"].write(("\n".join(run) + "\n").encode("utf-8"))
-                state["count"] += b - a
-            if len(out_rows) >= 1024:
-                yield pa.RecordBatch.from_pylist(out_rows, schema=_PACK_ARROW)
-                out_rows.clear()
-        close_archive()
-        if out_rows:
-            yield pa.RecordBatch.from_pylist(out_rows, schema=_PACK_ARROW)
-
-    return ordered.mapInArrow(run, PACK_SCHEMA)
+            for i in range(batch.num_rows):
+                row = {name: batch.column(name)[i].as_py() for name in batch.schema.names}
+                if row["delivery_key"] != key:
+                    if archive is not None:
+                        yield finished()
+                    key, counts = row["delivery_key"], {}
+                    archive = _ArchiveWriter(fs, f"{base}/{key}.zip")
+                entry = row["entry_name"]
+                archive.add(entry, hdrs[entry], row["n_bytes"], row["crc"], row["body"])
+                counts[entry] = counts.get(entry, 0) + row["n_rows"]
+        if archive is not None:
+            yield finished()
+
+    return (spark.read.parquet(staged).repartition(n, "delivery_key").sortWithinPartitions(*entry_key, "block")
+            .mapInArrow(run, PACK_SCHEMA))
 
 
 def header_of(df: DataFrame, key: str) -> str:

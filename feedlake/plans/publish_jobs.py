@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedlake.config import cut_lineage, fresh_dir
-from feedlake.operators import catalog, extract, loads
+from feedlake.operators import catalog, extract, loads, replay
 from feedlake.operators.orders import order_days
 from feedlake.operators.publish import entry_lines, header_of, pack
 from feedlake.plans.common import feed, table
@@ -62,6 +64,16 @@ def vendor_feed_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     return published.select("delivery_key", "kind", "feed_date", "download_name", "content_type")
 
 
+def vendor_day_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish one archive per day as the vendor would have sent it, and return the orders they hold."""
+    moves = cut_lineage(replay.order_moves(table(spark, tables_dir, "shop_orders")))
+    held = replay.day_archives(moves, *(table(spark, tables_dir, t) for t in ("order_lines", "payments", "reviews")))
+    root = fresh_dir(spark, "replay")
+    lines = reduce(DataFrame.unionByName, [entry_lines(rows, "k", entry) for entry, rows in held.items()])
+    pack(lines, {e: header_of(rows, "k") for e, rows in held.items()}, root).write.mode("overwrite").parquet(f"{root}/_report")
+    return moves
+
+
 def archive_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack every sound archive under a fresh extraction root; one row per file written."""
     root = fresh_dir(spark, "extract")

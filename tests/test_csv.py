@@ -6,11 +6,12 @@ import glob
 import io
 import os
 import zipfile
+import zlib
 
 from pyspark.sql import functions as F
 
 from feedlake.operators import loads
-from feedlake.operators.publish import entry_lines, header_of, pack
+from feedlake.operators.publish import entry_lines, header_of, joined_crc, pack
 from feedlake.schemas import LAKE_SCHEMAS
 from feedlake.sources.archives import read_landing
 
@@ -65,6 +66,22 @@ def test_same_bytes_whatever_the_partitioning(spark, tmp_root):
     assert not glob.glob(f"{a}/_tmp-*")
 
 
+def test_many_blocks_make_one_sound_entry(spark, tmp_root):
+    """Entries compressed in many blocks by many tasks are whole to ordinary tools, and the same however dealt out."""
+    lines = [("2023-01-05", e, f"{i % 700},é{i}") for e in ("b.csv", "a.csv") for i in range(5000)]
+    frame = spark.createDataFrame(lines, "delivery_key string, entry_name string, line string")
+    for root, parts in (("x", 1), ("y", 7)):
+        report = pack(frame.repartition(parts), {"a.csv": "n,t", "b.csv": "n,t"}, f"{tmp_root}/{root}", parts, block_bytes=2000)
+        assert {(r.entry_name, r.n_rows) for r in report.collect()} == {("a.csv", 5000), ("b.csv", 5000)}
+    with open(f"{tmp_root}/x/2023-01-05.zip", "rb") as x, open(f"{tmp_root}/y/2023-01-05.zip", "rb") as y:
+        assert x.read() == y.read()
+    with zipfile.ZipFile(f"{tmp_root}/x/2023-01-05.zip") as zf:
+        assert zf.testzip() is None and zf.namelist() == ["a.csv", "b.csv"]
+        header, *body = zf.read("a.csv").decode().splitlines()
+    assert header == "n,t" and sorted(body) == sorted(line for _, e, line in lines if e == "a.csv")
+    assert joined_crc(zlib.crc32(b"some"), zlib.crc32(b" text"), 5) == zlib.crc32(b"some text")
+
+
 def test_reader_handles_bom_crlf_reordered_and_extra_columns(spark, tmp_root):
     swapped = '"customer_id","order_id","order_status","purchased_at","approved_at","carrier_at","delivered_at","estimated_delivery","channel"'
     rows = ['"c9","o9","shipped","2023-01-07 08:00:00.000001",,,,"2023-02-01","web"']
@@ -125,9 +142,8 @@ def test_ingest_rerun_replaces_only_its_days(spark, tmp_root):
         [order("b", "2023-01-02"), order("bad", "2023-01-02", "N/A")]))]))
     out = os.path.join(tmp_root, "lake")
     ingest.ingest_daily(read_landing(spark, f"{first}/*/*.zip"), out).collect()
-    again = os.path.join(tmp_root, "again")
-    write(again, "s/2023-01-01.zip", zip_bytes([("orders.csv", orders_csv([order("a2", "2023-01-01")]))]))
-    report = ingest.ingest_daily(read_landing(spark, f"{again}/*/*.zip"), out).collect()
+    write(first, "s/2023-01-01.zip", zip_bytes([("orders.csv", orders_csv([order("a2", "2023-01-01")]))]))
+    report = ingest.ingest_daily(read_landing(spark, f"{first}/*/2023-01-01.zip"), out).collect()
     assert [(r.table_name, r.n_rows, r.n_bad) for r in report] == [("shop_orders", 1, 0)]
     orders = {(r.order_id, r.feed_date.day) for r in spark.read.parquet(lake.daily_path(out, "shop_orders")).collect()}
     assert orders == {("a2", 1), ("b", 2)}
