@@ -7,6 +7,8 @@ distinct ones and copies their ids, which is several times cheaper.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,7 +16,7 @@ import pyarrow.compute as pc
 from feedlake.llm.wordhash import hash_pieces, utf8
 
 #: Distinct pieces remembered between batches; beyond it those go that were not met again.
-REMEMBERED = 300_000
+REMEMBERED = 800_000
 #: Pieces encoded at a time: the tokenizer's result for a piece takes far more memory than its ids.
 AT_ONCE = 1 << 13
 
@@ -53,7 +55,7 @@ class PieceEncoder:
             texts = pieces.slice(at, AT_ONCE).to_pylist()
             encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
             sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-            ids.append(np.fromiter((i for e in encoded for i in e), np.uint32, int(sizes[-1].sum())))
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes[-1].sum())))
         return np.concatenate(ids), np.concatenate(sizes)
 
     def _places(self, pieces: pa.Array) -> np.ndarray:
