@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.operators import sales
+from feedlake.operators import order_features, sales
 from feedlake.plans.common import table
 
 
@@ -80,3 +80,13 @@ def payment_order_reconciliation(spark: SparkSession, tables_dir: str) -> DataFr
 def installment_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Credit-card payments by number of installments."""
     return sales.installment_profile(*_t(spark, tables_dir, "payments"))
+
+
+def order_wide_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per order with its buyer, lines, payments, reviews and delivery."""
+    return order_features.wide_orders(*_t(spark, tables_dir, "shop_orders", "buyers", "order_lines", "products", "payments", "reviews"))
+
+
+def seller_record_at_purchase(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every order's sellers with their track record as known at the moment of purchase."""
+    return order_features.seller_records(*_t(spark, tables_dir, "shop_orders", "order_lines", "reviews"))

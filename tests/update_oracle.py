@@ -1,13 +1,17 @@
 """Brute-force answers for the jobs that follow later deliveries, in plain Python from the tables."""
 
+import csv
 import datetime as dt
 import io
 import zipfile
+from collections import Counter
 
 import pyarrow.parquet as pq
 
 from .feed_oracle import TYPES, _nl, check, entry_records, feed_rows, infos, key_of, name_of, real_date, shard_of
 
+csv.field_size_limit(1 << 30)  # a delivered comment is longer than the module's default limit
+
 
 def updates(tables_dir):
     return sorted(pq.read_table(f"{tables_dir}/feed_updates.parquet").to_pylist(), key=lambda r: r["delivery_no"])
@@ -108,3 +112,19 @@ def entry_blocks(tables_dir, names, size):
             blocks = [None] if body is None else [body[k:k + size] for k in range(0, len(body) or 1, size)]
             out += [(r["delivery_no"], r["path"], i, info.filename, k, b, b is not None) for k, b in enumerate(blocks)]
     return out
+
+
+def lake_versions(tables_dir):
+    """Each version's whole tables, compared with those of the version before."""
+    entries = {"shop_orders": "orders.csv", "order_lines": "order_items.csv", "payments": "payments.csv", "reviews": "reviews.csv"}
+    steps = [(None, newest(feed_rows(tables_dir)))]
+    steps += [(r["delivery_no"], found) for r in updates(tables_dir) if (found := newest([r]))]
+    held, before, out = {}, {t: Counter() for t in entries}, []
+    for version, (number, found) in enumerate(steps, 1):
+        for path, r in found.items():
+            held[path] = {t: Counter(map(tuple, good(r["content"], e))) for t, e in entries.items()}
+        for t in entries:
+            now = sum((tables[t] for tables in held.values()), Counter())
+            out.append((version, t, number, now.total(), (now - before[t]).total(), (before[t] - now).total()))
+            before[t] = now
+    return out
