@@ -27,7 +27,7 @@ from feedlake.llm.wordhash import WHITE_SPACE, row_chunks, utf8
 RUN_BYTES = 1 << 21
 CHECKED_TEXTS = 200
 HARD_TEXTS = ["it's THE end, 'sample' we'll", "a1b22 c_d", "<|endoftext|>x<|ENDOFTEXT|>", "Éá é, ΣΑΣ.", "$$ ** \r\n\t x",
-              "\U0001f600!ok", "don't'll", ""]
+              "\U0001f600!ok", "don't'll", "a\x01b \x01 c", ""]
 STORE = ("part int, run int, size long, doc_ids array<long>, n_tokens array<long>, words binary, blocks array<long>, "
          "escape_at array<long>, escapes array<long>")
 
@@ -51,7 +51,7 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.pieces = PieceEncoder(self.tokenizer)
+        self.pieces = PieceEncoder(self.tokenizer, drops_space=by_pieces)
         self.by_pieces, self.folds_case = by_pieces, folds_case
         self.added = [t.content.lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
 

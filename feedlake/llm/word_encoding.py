@@ -7,6 +7,7 @@ distinct ones and copies their ids, which is several times cheaper.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
@@ -19,13 +20,21 @@ from feedlake.llm.wordhash import hash_pieces, utf8
 REMEMBERED = 300_000
 #: Pieces encoded at a time: the tokenizer's result for a piece takes far more memory than its ids.
 AT_ONCE = 1 << 13
+#: Pieces joined into one text where the tokenizer allows it, and the sign between them, rare in texts.
+JOINED, DIVIDER = 64, "\x01"
 
 
 class PieceEncoder:
-    """Encodes runs of text pieces and remembers the ids of those it has seen."""
+    """Encodes runs of text pieces and remembers the ids of those it has seen.
 
-    def __init__(self, tokenizer) -> None:
+    With ``drops_space``, white space around a piece must not change its ids.  Pieces are then
+    encoded several in a text, which saves a good part of the tokenizer's work for each.
+    """
+
+    def __init__(self, tokenizer, drops_space: bool = False) -> None:
         self.tokenizer = tokenizer
+        mark = tokenizer.encode(DIVIDER, add_special_tokens=False).ids if drops_space else []
+        self.divider = mark[0] if len(mark) == 1 else None
         self._forget()
 
     def _forget(self) -> None:
@@ -53,11 +62,28 @@ class PieceEncoder:
         ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
         for at in range(0, len(pieces), AT_ONCE):
             texts = pieces.slice(at, AT_ONCE).to_pylist()
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-            sizes.append(np.fromiter(map(len, encoded), np.int64, len(encoded)))
-            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes[-1].sum())))
+            for found in self._each(texts) if self.divider is None else self._joined(texts):
+                ids.append(found[0])
+                sizes.append(found[1])
         return np.concatenate(ids), np.concatenate(sizes)
 
+    def _each(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        yield np.fromiter(chain.from_iterable(encoded), np.uint32, int(sizes.sum())), sizes
+
+    def _joined(self, texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        groups = [texts[i:i + JOINED] for i in range(0, len(texts), JOINED)]
+        rows = [f" {DIVIDER} ".join([*g, ""]) for g in groups]
+        for group, row in zip(groups, self.tokenizer.encode_batch_fast(rows, add_special_tokens=False), strict=True):
+            ids = np.array(row.ids, np.uint32)
+            inside = ids != self.divider
+            ends = np.flatnonzero(~inside)
+            if len(ends) == len(group):
+                yield ids[inside], np.diff(ends, prepend=-1) - 1
+            else:  # a piece holds the sign itself
+                yield from self._each(group)
+
     def _places(self, pieces: pa.Array) -> np.ndarray:
         """Where each distinct piece stands in the memory, after adding the new ones."""
         if len(self.known) + len(pieces) > REMEMBERED:
