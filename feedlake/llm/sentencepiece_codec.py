@@ -189,11 +189,11 @@ class Codec:
         return b"" if kind == CONTROL else (" ⁇ " if kind == UNKNOWN else piece.replace(MARK, " ")).encode()
 
 
-def check_parity(codec: Codec, model_file: str, texts: list[str]) -> None:
+def check_parity(codec: Codec, model_bytes: bytes, texts: list[str]) -> None:
     """Raise unless ids and decoded texts equal those of the sentencepiece library."""
     import sentencepiece
 
-    own = sentencepiece.SentencePieceProcessor(model_file=model_file)
+    own = sentencepiece.SentencePieceProcessor(model_proto=model_bytes)
     ids, offsets = codec.encode(pa.array(texts, pa.string()))
     for i, back in enumerate(codec.decode(ids, offsets).to_pylist()):
         text, expected = texts[i], own.encode(texts[i])
@@ -216,14 +216,19 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
 
     Also ``decodes``: whether decoding the ids gives the text back, which fails only for texts
     that the model's normalisation changes.  The model file is read by the driver and
-    travels to the tasks with the job.
+    travels to the tasks with the job; only tasks build a tokenizer from it.
     """
     with open(model_file, "rb") as f:
         model_bytes = f.read()
-    sample = [r.text for r in documents.select("text").where("text is not null").limit(PARITY_TEXTS).collect()]
-    check_parity(_codec(model_bytes), model_file, HARD_TEXTS + sample)
     shared = documents.sparkSession.sparkContext.broadcast(model_bytes)
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            check_parity(_codec(shared.value), shared.value, HARD_TEXTS + batch.column("text").to_pylist())
+            yield batch.slice(0, 0)
+
+    documents.select("text").where("text is not null").limit(PARITY_TEXTS).mapInArrow(compare, "text string").collect()
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared.value)
         for batch in batches:
