@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from feedlake.operators import lake_versions
 from feedlake.plans import ingest_jobs
-from feedlake.sources import lake_versions
 from feedlake.sources.archives import read_landing
 from feedlake.sources.lake import DAILY_TABLES, DeliveryNotFound
 
