@@ -30,7 +30,7 @@ _MARK = MARK.encode()
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 #: Bytes of text encoded at a time; a longer text is encoded on its own.
-BATCH_BYTES = 1 << 21
+BATCH_BYTES = 1 << 20
 #: Corpus texts compared with the sentencepiece library before encoding.
 PARITY_TEXTS = 200
 HARD_TEXTS = ["", " ", "  two  spaces ", "a", "tab\tand\nline\r\n", " 　wide", "é é ﬁ Ａ",
@@ -150,9 +150,8 @@ class Codec:
         if self.by_words:
             from tokenizers import normalizers
 
-            words = build(self.model)
-            words.normalizer = normalizers.Replace(" ", MARK)
-            self.words = PieceEncoder(words)
+            self.tokenizer.normalizer = normalizers.Replace(" ", MARK)
+            self.words = PieceEncoder(self.tokenizer)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All texts' ids in a row and each text's offsets into them; null is empty."""
