@@ -23,18 +23,26 @@ def _leading(text: np.ndarray, count: int) -> np.ndarray:
     return out
 
 
-def sort_suffixes(text: np.ndarray) -> np.ndarray:
-    """Order of the rotations of ``text``, by doubling the length they are compared on."""
-    key, length = _leading(text, 8), 8
+def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
+    """Order of the rotations of ``text`` by ``depth`` bytes or more, by doubling the length they are compared on."""
+    size = len(text)
+    bits = np.uint64(size.bit_length())
+    mask = (np.uint64(1) << bits) - np.uint64(1)
+    places = np.arange(size, dtype=np.uint64)
+    length = (64 - int(bits)) // 8  # bytes that fit beside a place
+    key = _leading(text, length) << bits | places
+    key.sort()
     while True:
-        order = np.argsort(key)
-        ranked = key[order]
-        new = np.concatenate(([0], np.cumsum(ranked[1:] != ranked[:-1])))
-        if new[-1] == len(text) - 1 or length >= len(text):
+        order = (key & mask).astype(np.int64)
+        key >>= bits
+        ranked = np.concatenate(([0], np.cumsum(key[1:] != key[:-1])))
+        if ranked[-1] == size - 1 or length >= min(depth, size):
             return order
-        rank = np.empty_like(new)
-        rank[order] = new
-        key = rank * (int(new[-1]) + 1) + np.roll(rank, -length)
+        rank = np.empty(size, np.uint64)
+        rank[order] = ranked
+        # Two ranks beside a place: texts of up to two million bytes.
+        key = (rank << bits | np.roll(rank, -length)) << bits | places
+        key.sort()
         length *= 2
 
 
@@ -45,7 +53,7 @@ def merge(shards: list[np.ndarray], depth: int) -> tuple[np.ndarray, np.ndarray]
     each: suffixes of one run share their first ``depth`` bytes.
     """
     starts = np.cumsum([0, *map(len, shards)])
-    orders = [sort_suffixes(s) for s in shards]
+    orders = [sort_suffixes(s, depth) for s in shards]
     suffixes = np.concatenate([o + a for o, a in zip(orders, starts, strict=False)])
     size = len(suffixes)
     shard = np.repeat(np.arange(len(shards), dtype=np.uint8), np.diff(starts))

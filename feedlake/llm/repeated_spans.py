@@ -7,7 +7,8 @@ smaller doc_id.  Candidates are narrowed in three exact steps before strings are
 2. Every ``LENGTH``-byte string has an anchor: the 24 bytes in it with the smallest hash.
    Equal strings have equal anchors, so strings whose anchor stands in one document only
    cannot repeat.
-3. The strings of one anchor are a short fragment of text.  Equal fragments are folded.
+3. The strings of one anchor are a short fragment of text.  Equal fragments are folded; a
+   fragment that is then alone with its anchor repeats as a whole.
 
 What is left is cut into partitions by anchor; in each, Burrows-Wheeler transforms of shards
 are merged to find the repeated strings and the first document of each, some anchors at a time.
@@ -21,18 +22,19 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.config import broadcast_if_small, fresh_dir
+from feedlake.config import broadcast_if_small, fresh_dir, shuffles_freed
 from feedlake.llm.burrows_wheeler import first_sources
 from feedlake.llm.wordhash import mix, row_chunks, utf8
 
 LENGTH, ANCHOR = 50, 24
 #: Fragments of an anchor beyond which its strings are spread.
 CROWDED = 10_000
-#: Fragments whose transforms are merged at a time.
-MERGED = 100_000
+#: Fragments taken at a time to merge their transforms: few enough for a processor's cache.
+MERGED = 10_000
 RUNS = "key_a long, key_b long, runs array<struct<from:long,to:long,source:long>>"
 
 
@@ -120,15 +122,27 @@ def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _merged(table: pa.Table) -> list[pa.RecordBatch]:
-    least = first_sources(table.column("fragment").to_pylist(), table.column("first_doc").to_numpy(), LENGTH)
-    runs = []
-    for sources in least:
-        cuts = np.flatnonzero(np.diff(sources)) + 1
-        runs.append([{"from": int(a), "to": int(b), "source": int(sources[a])}
-                     for a, b in zip([0, *cuts], [*cuts, len(sources)], strict=True)])
-    kind = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64()), ("source", pa.int64())]))
+    anchor, first = (table.column(c).to_numpy() for c in ("anchor", "first_doc"))
+    met = np.zeros(len(anchor), bool)  # other fragments have the same anchor
+    met[1:] = anchor[1:] == anchor[:-1]
+    met[:-1] |= met[1:]
+    strings = pc.binary_length(table.column("fragment")).to_numpy().astype(np.int64) - LENGTH + 1
+    begins = np.cumsum(strings) - strings
+    sources = np.repeat(first, strings)
+    if met.any():
+        texts = table.column("fragment").filter(pa.array(met)).to_pylist()
+        sources[np.repeat(met, strings)] = np.concatenate(first_sources(texts, first[met], LENGTH))
+    new = np.ones(len(sources), bool)
+    new[1:] = sources[1:] != sources[:-1]
+    new[begins] = True
+    start = np.flatnonzero(new)
+    offset = np.repeat(begins, strings)[start]
+    runs = pa.StructArray.from_arrays(
+        [pa.array(start - offset), pa.array(np.append(start[1:], len(sources)) - offset), pa.array(sources[start])],
+        ["from", "to", "source"])
+    lists = pa.ListArray.from_arrays(pa.array(np.searchsorted(start, np.append(begins, len(sources))), pa.int32()), runs)
     return pa.table({"key_a": table.column("key_a"), "key_b": table.column("key_b"),
-                     "runs": pa.array(runs, kind)}).to_batches(max_chunksize=10_000)
+                     "runs": lists}).to_batches(max_chunksize=10_000)
 
 
 def _spread_repeats(fragments: DataFrame, path: str) -> DataFrame:
@@ -148,6 +162,7 @@ def _spread_repeats(fragments: DataFrame, path: str) -> DataFrame:
     return strings.join(repeated, ["string_a", "string_b"]).groupBy("key_a", "key_b").agg(F.collect_list(run).alias("runs"))
 
 
+@shuffles_freed
 def repeated_passages(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """(doc_id, spans): byte ranges [from, to) of each text that an earlier one holds; may overlap.
 
@@ -172,8 +187,9 @@ def repeated_passages(documents: DataFrame, crowded: int = CROWDED) -> DataFrame
     (fragments.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > crowded).select("anchor")
      .write.parquet(f"{path}/crowded"))
     many = broadcast_if_small(spark.read.parquet(f"{path}/crowded"))
-    distinct = (fragments.join(many, "anchor", "left_anti").groupBy("anchor", "key_a", "key_b", "fragment")
-                .agg(F.min("doc_id").alias("first_doc")).repartition("anchor").sortWithinPartitions("anchor"))
+    distinct = (fragments.join(many, "anchor", "left_anti").repartition("anchor")
+                .groupBy("anchor", "key_a", "key_b", "fragment").agg(F.min("doc_id").alias("first_doc"))
+                .sortWithinPartitions("anchor"))
     distinct.mapInArrow(_repeats, RUNS).write.parquet(f"{path}/runs")
     if not many.isEmpty():
         _spread_repeats(fragments.join(many, "anchor", "left_semi"), path).write.mode("append").parquet(f"{path}/runs")
@@ -209,6 +225,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
+@shuffles_freed
 def remove_repeats(documents: DataFrame, crowded: int = CROWDED) -> DataFrame:
     """Cut passages out of ``documents`` (``doc_id``, ``text``) that an earlier document holds.
 

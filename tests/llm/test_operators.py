@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -13,6 +14,7 @@ from tokenizers import Tokenizer
 from feedlake.llm import (decontaminate, hamming_search, language_id, ngram_join, personal_data, quality_grade,
                           quoted_threads, repeated_spans, sentencepiece_codec, simple8b, token_store,
                           word_encoding)
+from feedlake.llm.burrows_wheeler import first_sources
 
 WORDS = {"en": "the thing was with that from other there", "de": "der sich nicht schon über eine auch zwischen"}
 
@@ -175,6 +177,35 @@ def test_merged_tables_hold_whole_anchors():
     assert all(a[-1] < b[0] for a, b in zip(got, got[1:], strict=False))
 
 
+def test_only_fragments_that_share_an_anchor_are_merged(monkeypatch):
+    merged = []
+    monkeypatch.setattr(repeated_spans, "first_sources",
+                        lambda texts, *rest: merged.extend(texts) or first_sources(texts, *rest))
+    a, b, c = (bytes([x]) * 5 + b"-" * 50 for x in b"abc")
+    table = pa.table({"anchor": [1, 2, 2, 3], "key_a": [1, 2, 3, 4], "key_b": [1, 2, 3, 4], "first_doc": [7, 8, 5, 9],
+                      "fragment": pa.array([a, b, c, a], pa.binary())})
+    runs = [[tuple(x.values()) for x in r["runs"]] for batch in repeated_spans._merged(table) for r in batch.to_pylist()]
+    assert merged == [b, c]
+    assert runs == [[(0, 6, 7)], [(0, 5, 8), (5, 6, 5)], [(0, 6, 5)], [(0, 6, 9)]]
+
+
+@pytest.mark.parametrize("job", [repeated_spans.remove_repeats])
+def test_finished_steps_leave_no_shuffle_files(spark, documents, job):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffles():
+        files = disk.getAllFiles()
+        names = [files.apply(i).getName() for i in range(files.size())]
+        return {n.split("_")[1] for n in names if n.startswith("shuffle_")}
+
+    before = shuffles()
+    job(documents)
+    until = time.time() + 10
+    while shuffles() - before and time.time() < until:
+        time.sleep(0.1)
+    assert shuffles() <= before
+
+
 def test_language_is_learned(spark):
     rng = random.Random(2)
     rows = [(i, _sentence(rng, lang), lang) for i in range(200) for lang in WORDS]
