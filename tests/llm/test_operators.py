@@ -189,7 +189,7 @@ def test_only_fragments_that_share_an_anchor_are_merged(monkeypatch):
     assert runs == [[(0, 6, 7)], [(0, 5, 8), (5, 6, 5)], [(0, 6, 5)], [(0, 6, 9)]]
 
 
-@pytest.mark.parametrize("job", [repeated_spans.remove_repeats])
+@pytest.mark.parametrize("job", [ngram_join.near_duplicates, repeated_spans.remove_repeats])
 def test_finished_steps_leave_no_shuffle_files(spark, documents, job):
     disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
 
