@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedlake.config import fresh_dir, texts_in_small_batches
 from feedlake.llm.wordhash import row_chunks, utf8
 
 UNKNOWN = "und"
@@ -235,8 +236,12 @@ def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return identify(documents, model).select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
+@texts_in_small_batches
 def with_known_language(documents: DataFrame, min_score: float = 0.3) -> DataFrame:
     """``documents`` whose language is recognised with a mean probability of ``min_score`` at least."""
     found = identify(documents, fit(documents.select("text", "lang")))
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("doc_id")
+    path = fresh_dir(documents.sparkSession, "known-language")
+    kept.write.parquet(path)
+    kept = documents.sparkSession.read.parquet(path)
     return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)

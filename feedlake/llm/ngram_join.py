@@ -35,7 +35,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.config import broadcast_if_small, fresh_dir, shuffles_freed
+from feedlake.config import broadcast_if_small, fresh_dir, shuffles_freed, texts_in_small_batches
 from feedlake.llm.components import smallest_reachable
 from feedlake.llm.wordhash import hash_words, mix, row_chunks, shingles, utf8
 
@@ -243,6 +243,7 @@ def linked_pairs(documents: DataFrame, profiles: DataFrame, words: int, threshol
 
 
 @shuffles_freed
+@texts_in_small_batches
 def near_duplicates(documents: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` percent or more.
 

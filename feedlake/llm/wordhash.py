@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text hashed at a time; a longer document is hashed on its own.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 19
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)

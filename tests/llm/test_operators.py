@@ -9,8 +9,10 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from feedlake import config
 from feedlake.llm import (decontaminate, hamming_search, language_id, ngram_join, personal_data, quality_grade,
                           quoted_threads, repeated_spans, sentencepiece_codec, simple8b, token_store,
                           word_encoding)
@@ -206,6 +208,18 @@ def test_finished_steps_leave_no_shuffle_files(spark, documents, job):
     assert shuffles() <= before
 
 
+@pytest.mark.parametrize(("module", "job"), [
+    (language_id, language_id.with_known_language), (ngram_join, ngram_join.near_duplicates)])
+def test_whole_texts_reach_workers_in_small_batches(spark, documents, monkeypatch, module, job):
+    setting, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(module, "fresh_dir",
+                        lambda *args: seen.append(int(spark.conf.get(setting))) or config.fresh_dir(*args))
+    job(documents.withColumn("lang", F.lit("en")))
+    assert seen and max(seen) <= config.TEXTS_PER_BATCH
+    assert spark.conf.get(setting) == before
+
+
 def test_language_is_learned(spark):
     rng = random.Random(2)
     rows = [(i, _sentence(rng, lang), lang) for i in range(200) for lang in WORDS]
