@@ -2,7 +2,7 @@
 
 The model file is read as a protobuf message; its normaliser, white-space marker,
 pieces with their scores and byte fallback are rebuilt as a ``tokenizers``
-pipeline, which encodes and decodes batches of texts with many threads.  Before a
+pipeline, which encodes and decodes batches of texts.  Before a
 corpus is encoded, the rebuilt tokenizer is compared with the ``sentencepiece``
 library on difficult strings and on texts of the corpus.
 """
@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedlake.config import fresh_dir, texts_in_small_batches
 from feedlake.llm.word_encoding import PieceEncoder
 from feedlake.llm.wordhash import row_chunks, utf8
 
@@ -30,7 +31,7 @@ _MARK = MARK.encode()
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
 #: Bytes of text encoded at a time; a longer text is encoded on its own.
-BATCH_BYTES = 1 << 20
+BATCH_BYTES = 1 << 19
 #: Corpus texts compared with the sentencepiece library before encoding.
 PARITY_TEXTS = 200
 HARD_TEXTS = ["", " ", "  two  spaces ", "a", "tab\tand\nline\r\n", " 　wide", "é é ﬁ Ａ",
@@ -204,18 +205,22 @@ _CODECS: dict[int, Codec] = {}  # kept while a Python worker lives, by the model
 
 
 def _codec(model_bytes: bytes) -> Codec:
+    # Every core has a task of its own; threads would only wait for each other and take memory.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     key = zlib.crc32(model_bytes)
     if key not in _CODECS:
         _CODECS[key] = Codec(PieceModel.parse(model_bytes))
     return _CODECS[key]
 
 
+@texts_in_small_batches
 def encode(documents: DataFrame, model_file: str) -> DataFrame:
     """``doc_id`` and ``input_ids`` of every whole text; null and empty texts have no ids.
 
     Also ``decodes``: whether decoding the ids gives the text back, which fails only for texts
     that the model's normalisation changes.  The model file is read by the driver and
-    travels to the tasks with the job; only tasks build a tokenizer from it.
+    travels to the tasks with the job; only tasks build a tokenizer from it.  The result is
+    written to the shared folder at once, so that it is encoded once however often it is read.
     """
     with open(model_file, "rb") as f:
         model_bytes = f.read()
@@ -241,7 +246,9 @@ def encode(documents: DataFrame, model_file: str) -> DataFrame:
                                                  ["doc_id", "input_ids", "decodes"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    return rows.mapInArrow(run, "doc_id long, input_ids array<int>, decodes boolean")
+    path = fresh_dir(documents.sparkSession, "encoded-texts")
+    rows.mapInArrow(run, "doc_id long, input_ids array<int>, decodes boolean").write.parquet(path)
+    return documents.sparkSession.read.parquet(path)
 
 
 def encoded_documents(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:

@@ -209,7 +209,8 @@ def test_finished_steps_leave_no_shuffle_files(spark, documents, job):
 
 
 @pytest.mark.parametrize(("module", "job"), [
-    (language_id, language_id.with_known_language), (ngram_join, ngram_join.near_duplicates)])
+    (language_id, language_id.with_known_language), (ngram_join, ngram_join.near_duplicates),
+    (sentencepiece_codec, lambda d: sentencepiece_codec.encode(d, sentencepiece_codec.default_model()))])
 def test_whole_texts_reach_workers_in_small_batches(spark, documents, monkeypatch, module, job):
     setting, seen = "spark.sql.execution.arrow.maxRecordsPerBatch", []
     before = spark.conf.get(setting)
