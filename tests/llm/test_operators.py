@@ -331,3 +331,17 @@ def test_empty_tables(spark, documents):
     assert personal_data.find_spans(none).count() == 0
     assert repeated_spans.remove_repeats(none).count() == 0
     assert language_id.identify(none, language_id.train([], [])).count() == 0
+
+
+def test_a_small_benchmark_is_broadcast_to_the_documents(spark, monkeypatch):
+    sizes = []
+
+    def joined(df):
+        sizes.append(config.estimated_bytes(df))
+        return config.broadcast_if_small(df)
+
+    monkeypatch.setattr(decontaminate, "broadcast_if_small", joined)
+    texts = [(i, " ".join(f"w{i}x{k}" for k in range(40))) for i in range(500)]
+    documents, benchmark = (spark.createDataFrame(texts, f"{key} long, text string") for key in ("doc_id", "item_id"))
+    assert decontaminate.find_contamination(documents, benchmark).where("contaminated and n_items = 1").count() == 500
+    assert sizes[0] <= config.BROADCAST_LIMIT_BYTES
