@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.config import fresh_dir
+from feedlake.config import SHUFFLE_CLEANUP, fresh_dir, session_setting
 from feedlake.llm import decontaminate, language_id, ngram_join, personal_data, sentencepiece_codec
 
 
@@ -51,7 +51,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents`` and return the last one's result."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     folder = fresh_dir(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
-        docs = spark.read.parquet(f"{folder}/{number}")
+    with session_setting(spark, SHUFFLE_CLEANUP, "true"):  # the stages' own steps and the writes of their results
+        for number, (_, stage) in enumerate(STAGES):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+            docs = spark.read.parquet(f"{folder}/{number}")
     return docs

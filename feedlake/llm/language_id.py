@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedlake.config import fresh_dir, texts_in_small_batches
+from feedlake.config import broadcast_if_small, fresh_dir, texts_in_small_batches
 from feedlake.llm.wordhash import row_chunks, utf8
 
 UNKNOWN = "und"
@@ -243,5 +243,5 @@ def with_known_language(documents: DataFrame, min_score: float = 0.3) -> DataFra
     kept = found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= min_score)).select("doc_id")
     path = fresh_dir(documents.sparkSession, "known-language")
     kept.write.parquet(path)
-    kept = documents.sparkSession.read.parquet(path)
+    kept = broadcast_if_small(documents.sparkSession.read.parquet(path))
     return documents.join(kept, "doc_id", "left_semi").select(*documents.columns)

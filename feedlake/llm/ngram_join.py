@@ -10,7 +10,8 @@ sets are folded into one first, so copies never multiply work.  Then:
    so with ``m`` segments at least ``m - H`` agree.  A token stands for several
    shingles, so a passage that very many documents share does not by itself
    make them candidates of each other, as single shingles would.
-2. *Groups.*  Sets that share a token form a group around its smallest document, the
+2. *Groups.*  Linked sets share several tokens, so each set may leave out some of its most
+   frequent ones.  Sets that share a token left in form a group around its smallest document, the
    leader.  The token column of the matrix says which group holds a token, so a family of
    ``k`` similar sets makes a few groups, not ``k``.
 3. *Bound.*  A set is compared with a group only when the group's token union meets its
@@ -48,7 +49,7 @@ SPARE_SEGMENTS, SPARE_SHARE = 4, 0.04
 #: in a bitmap much smaller than the sets, any two of them look alike.
 PARITY_BITS = 1024
 PROFILE = ("doc_id long, n_shingles long, set_key_a long, set_key_b long, tokens array<long>, "
-           "parity array<long>")
+           "spare array<int>, parity array<long>")
 
 
 def size_classes(threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -64,11 +65,15 @@ def size_classes(threshold: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return lows, highs, 2 * highs * (100 - threshold) // (100 + threshold)
 
 
-def segment_tokens(grams: np.ndarray, threshold: int, classes) -> np.ndarray:
-    """Tokens of one sorted set: for its own size class and, if a linked larger set may lie in it, the next."""
+def segment_tokens(grams: np.ndarray, threshold: int, classes) -> tuple[np.ndarray, list[int]]:
+    """Tokens of one sorted set: for its own size class and, if a linked larger set may lie in it, the next.
+
+    A token's lowest bit says whether its class is odd.  Also returns, for even and odd classes, how many of the
+    set's tokens may be left out: one less than it shares with every linked set.
+    """
     lows, highs, most = classes
     own = int(np.searchsorted(highs, len(grams)))
-    out = []
+    out, spare = [], [0, 0]
     for c in (own, own + 1):
         if c > own and 100 * len(grams) < threshold * lows[c]:
             break
@@ -79,11 +84,16 @@ def segment_tokens(grams: np.ndarray, threshold: int, classes) -> np.ndarray:
         starts = np.flatnonzero(np.concatenate(([True], segment[1:] != segment[:-1])))
         filled = segment[starts]
         label = filled + np.uint64(c << 40)
-        out.append(mix(np.add.reduceat(mix(grams), starts) + mix(label)))
+        tokens = [mix(np.add.reduceat(mix(grams), starts) + mix(label))]
         if len(filled) <= most[c]:  # agreeing segments may all be empty ones
             empty = np.setdiff1d(np.arange(m, dtype=np.uint64), filled)
-            out.append(mix(mix(empty + np.uint64(c << 40)) + np.uint64(1)))
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+            tokens.append(mix(mix(empty + np.uint64(c << 40)) + np.uint64(1)))
+        odd = c & 1
+        out += [t >> np.uint64(1) << np.uint64(1) | np.uint64(odd) for t in tokens]
+        largest = min(int(highs[c]), 100 * len(grams) // threshold)  # of the linked sets in this class
+        spoiled = (100 - threshold) * (len(grams) + largest) // (100 + threshold)
+        spare[odd] = max(len(filled) - spoiled - 1, 0)
+    return np.concatenate(out) if out else np.zeros(0, np.uint64), spare
 
 
 def _each_set(column: pa.Array, words: int) -> Iterator[np.ndarray]:
@@ -105,21 +115,23 @@ def _profiles(words: int, threshold: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         classes = size_classes(threshold)
         for batch in batches:
-            sizes, a, b, tokens, parity = [], [], [], [], []
+            sizes, a, b, tokens, spare, parity = [], [], [], [], [], []
             for grams in _each_set(batch.column("text"), words):
                 mixed = mix(grams)
                 sizes.append(len(grams))
                 a.append(mixed.sum(dtype=np.uint64))
                 b.append(mix(mixed + np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64))
-                tokens.append(segment_tokens(grams, threshold, classes) if len(grams) else grams)
+                found = segment_tokens(grams, threshold, classes) if len(grams) else (grams, [0, 0])
+                tokens.append(found[0])
+                spare.append(found[1])
                 bits = max(PARITY_BITS, 1 << len(grams).bit_length())
                 odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
                 parity.append(np.packbits(odd.astype(bool)).view(np.uint64))
             longs = [pa.array(np.array(x, np.uint64).view(np.int64)) for x in (a, b)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array(sizes, pa.int64()), *longs, _list_column(tokens),
-                 _list_column(parity)],
-                ["doc_id", "n_shingles", "set_key_a", "set_key_b", "tokens", "parity"])
+                 pa.array(spare, pa.list_(pa.int32())), _list_column(parity)],
+                ["doc_id", "n_shingles", "set_key_a", "set_key_b", "tokens", "spare", "parity"])
     return run
 
 
@@ -133,10 +145,20 @@ def _sets(words: int) -> Callable:
 
 
 def opened_groups(profiles: DataFrame) -> DataFrame:
-    """(leader, doc_id) for every set and group that share a token; groups of one set are left out."""
-    token = profiles.select("doc_id", F.explode("tokens").alias("token"))
-    leader = F.min("doc_id").over(Window.partitionBy("token"))
-    followers = token.select("doc_id", leader.alias("leader")).where("leader < doc_id").select("leader", "doc_id").distinct()
+    """(leader, doc_id) for every set and group that share a token; groups of one set are left out.
+
+    Of each set's tokens, the ``spare`` most frequent ones are left out.  Linked sets share more than that, so the
+    rarest token that they share is in neither's left-out ones: passages that very many documents hold open no groups.
+    """
+    token = Window.partitionBy("token")
+    shared = (profiles.select("doc_id", F.explode("tokens").alias("token"))
+              .withColumn("sets", F.count(F.lit(1)).over(token)).where("sets > 1"))
+    odd = F.col("token").bitwiseAND(1).cast("int")
+    place = F.row_number().over(Window.partitionBy("doc_id", "odd").orderBy(F.desc("sets"), "token"))
+    rare = (shared.join(profiles.select("doc_id", "spare"), "doc_id").withColumn("odd", odd).withColumn("place", place)
+            .where(F.col("place") > F.get("spare", "odd")).select("doc_id", "token"))
+    followers = (rare.select("doc_id", F.min("doc_id").over(token).alias("leader")).where("leader < doc_id")
+                 .select("leader", "doc_id").distinct())
     return followers.unionByName(followers.select("leader", F.col("leader").alias("doc_id")).distinct())
 
 
@@ -262,7 +284,7 @@ def near_duplicates(documents: DataFrame, words: int = 5, threshold: int = 80) -
     firsts = profiles.where("n_shingles > 0").groupBy(*key).agg(
         F.min("doc_id").alias("set_id"), F.count(F.lit(1)).alias("copies"))
     copied = broadcast_if_small(firsts.where("copies > 1").select(*key, "set_id"))
-    classes = (profiles.drop("tokens", "parity").join(copied, key, "left")
+    classes = (profiles.drop("tokens", "spare", "parity").join(copied, key, "left")
                .select("doc_id", "n_shingles", F.coalesce("set_id", "doc_id").alias("set_id")))
     classes.write.parquet(f"{path}-classes")
     classes = spark.read.parquet(f"{path}-classes")
@@ -276,9 +298,12 @@ def near_duplicates(documents: DataFrame, words: int = 5, threshold: int = 80) -
 
 def first_of_each_group(documents: DataFrame, words: int = 5, threshold: int = 80) -> DataFrame:
     """``documents`` without those that link, directly or over others, to one with a smaller doc_id."""
+    spark = documents.sparkSession
+    path = fresh_dir(spark, "near-copies")
     groups = near_duplicates(documents, words, threshold)
-    repeats = groups.where("doc_id <> component_id").select("doc_id")
-    return documents.join(repeats, "doc_id", "left_anti").select(*documents.columns)
+    # Once written, their size is known; guessed from the plan it is too large to broadcast, and whole texts would be shuffled.
+    groups.where("doc_id <> component_id").select("doc_id").distinct().write.parquet(path)
+    return documents.join(broadcast_if_small(spark.read.parquet(path)), "doc_id", "left_anti").select(*documents.columns)
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -83,6 +83,28 @@ def test_large_groups_are_compared_in_blocks(spark):
     assert {r.label for r in ngram_join.smallest_reachable(links).collect()} == {0}
 
 
+def test_a_common_passage_opens_no_group(spark):
+    """Texts that share only a passage are not compared, however many there are; near copies among them are."""
+    rng = random.Random(3)
+    passage = " ".join(f"common{k}" for k in range(12))
+    rows = [(i, f"{' '.join(f'w{rng.random()}' for _ in range(100))} {passage}") for i in range(60)]
+    rows.append((60, f"edited {rows[7][1]}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    path = ngram_join.fresh_dir(spark, "test")
+    docs.mapInArrow(ngram_join._profiles(5, 80), ngram_join.PROFILE).write.parquet(path)
+    opened = ngram_join.opened_groups(spark.read.parquet(path)).collect()
+    assert {tuple(r) for r in opened} == {(7, 7), (7, 60)}
+
+
+@pytest.mark.parametrize("job", ["copies", "benchmark"])
+def test_dropping_documents_shuffles_no_texts(spark, documents, texts, job):
+    benchmark = spark.createDataFrame([(1, texts[3][1])], "item_id long, text string")
+    kept = (ngram_join.first_of_each_group(documents) if job == "copies"
+            else decontaminate.without_benchmark_texts(documents, benchmark))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
 def test_benchmark_passages(spark, documents, texts):
     items = [(1, texts[3][1]), (2, "one"), (2, "one"), (3, None), (4, "..."), (5, " ".join(texts[50][1].split()[12:25])),
              (6, "É")]
