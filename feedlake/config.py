vendor_day_replay: deal lines into archive blocks without shuffling them first

Symptom: Packing archives shuffled every line twice: once to look up how many blocks its entry has, and again to bring the lines of a block together.
Evidence: Over 0.06 GB, vendor_day_replay wrote 661 MB of shuffle data and read 745 MB; 230 MB of each were the lines on their way to a sort-merge join with the entries' sizes.
Fix: Only entries of several blocks are looked up. There is at most one for every 32 MB of lines, so they are broadcast, with the size estimated from the tables that are read. Archives keep the same bytes. archive_pack and vendor_feed_publish pack the same way; their shuffles were not measured.
Effect: at 1 GB of input CPU 1284 -> 1338 s, shuffle 6.59 -> 4.43 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.97 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 5089 -> 4966 s, shuffle 39.46 -> 26.49 GB, spill 0.00 -> 0.00 GB, read 11.75 -> 11.75 GB, longest task 25 -> 24 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1318 -> 1215 s, shuffle 6.51 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 1.95 -> 1.95 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -128,8 +128,19 @@ def estimated_bytes(df) -> int:
     return stats * DECOMPRESSION_FACTOR
 
 
-def broadcast_if_small(df, limit: int = BROADCAST_LIMIT_BYTES):
-    """Mark ``df`` for broadcast only when its estimated size is under ``limit``.
+def estimated_input_bytes(df) -> int:
+    """In-memory size bound of the tables that ``df`` reads, each counted as often as it is read.
+
+    It tells more about joined tables than :func:`estimated_bytes`, which takes a join to be
+    as large as the product of its sides.
+    """
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    stats = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    return stats * DECOMPRESSION_FACTOR
+
+
+def broadcast_if_small(df, limit: int = BROADCAST_LIMIT_BYTES, size: int | None = None):
+    """Mark ``df`` for broadcast only when its size is under ``limit``: ``size``, if given, else the estimate.
 
     Beyond the limit the join stays a shuffle join (and AQE may still switch
     it at run time from measured sizes), so a dimension that grows with the
@@ -137,4 +148,4 @@ def broadcast_if_small(df, limit: int = BROADCAST_LIMIT_BYTES):
     """
     from pyspark.sql import functions as F
 
-    return F.broadcast(df) if estimated_bytes(df) <= limit else df
+    return F.broadcast(df) if (estimated_bytes(df) if size is None else size) <= limit else df

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedlake.config import broadcast_if_small, fresh_dir
+from feedlake.config import broadcast_if_small, estimated_input_bytes, fresh_dir
 from feedlake.functions.csvtext import csv_header, csv_line
 from feedlake.sources.storage import filesystem, temp_path
 
@@ -32,6 +32,9 @@ from feedlake.sources.storage import filesystem, temp_path
 ENTRY_TIME = (1980, 1, 1, 0, 0, 0)
 #: Bytes of lines in a compressed block, about.
 BLOCK_BYTES = 32 << 20
+_ENTRY_KEY = ["delivery_key", "entry_name"]
+#: Bytes of memory for an entry's names and number of blocks, about.
+_ENTRY_ROW_BYTES = 200
 
 PACK_SCHEMA = T.StructType([
     T.StructField("delivery_key", T.StringType()),
@@ -148,6 +151,20 @@ class _ArchiveWriter:
         self.fs.move(self.tmp, self.path)
 
 
+def dealt_into_blocks(lines: DataFrame, block_bytes: int) -> DataFrame:
+    """``lines`` with the ``block`` of their entry that each belongs to; those without a key are left out.
+
+    Only entries of several blocks are looked up.  There is at most one of them for every ``block_bytes`` of
+    lines, so they are broadcast and the lines are not shuffled for it.
+    """
+    lines = lines.where("delivery_key is not null and entry_name is not null")
+    large = (lines.groupBy(*_ENTRY_KEY).agg(F.ceil(F.sum(F.octet_length("line") + 1) / block_bytes).alias("n_blocks"))
+             .where("n_blocks > 1"))
+    size = estimated_input_bytes(lines) // block_bytes * _ENTRY_ROW_BYTES
+    return (lines.join(broadcast_if_small(large, size=size), _ENTRY_KEY, "left")
+            .select(*_ENTRY_KEY, F.pmod(F.xxhash64("line"), F.coalesce("n_blocks", F.lit(1))).alias("block"), "line"))
+
+
 def pack(lines: DataFrame, headers: dict[str, str], root: str, partitions: int | None = None,
          block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """Write ``<root>/<delivery_key>.zip`` for every key of ``lines``.
@@ -157,12 +174,10 @@ def pack(lines: DataFrame, headers: dict[str, str], root: str, partitions: int |
     of sorted blocks.  Each line ends in ``\\n``.  Returns one row per written entry with its record count.
     Blocks are compressed at once; archives are written when the result is evaluated; evaluate it once.
     """
-    spark, entry_key = lines.sparkSession, ["delivery_key", "entry_name"]
+    spark, entry_key = lines.sparkSession, _ENTRY_KEY
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = lines.groupBy(*entry_key).agg(F.ceil(F.sum(F.octet_length("line") + 1) / block_bytes).alias("n_blocks"))
     staged = fresh_dir(spark, "blocks")
-    (lines.join(broadcast_if_small(blocks), entry_key)
-     .select(*entry_key, F.pmod(F.xxhash64("line"), "n_blocks").alias("block"), "line")
+    (dealt_into_blocks(lines, block_bytes)
      .repartition(n, *entry_key, "block").sortWithinPartitions(*entry_key, "block", "line")
      .mapInArrow(_compress, _BLOCK).write.parquet(staged))
     hdrs = dict(headers)

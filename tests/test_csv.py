@@ -11,7 +11,7 @@ import zlib
 from pyspark.sql import functions as F
 
 from feedlake.operators import loads
-from feedlake.operators.publish import entry_lines, header_of, joined_crc, pack
+from feedlake.operators.publish import dealt_into_blocks, entry_lines, header_of, joined_crc, pack
 from feedlake.schemas import LAKE_SCHEMAS
 from feedlake.sources.archives import read_landing
 
@@ -82,6 +82,22 @@ def test_many_blocks_make_one_sound_entry(spark, tmp_root):
     assert joined_crc(zlib.crc32(b"some"), zlib.crc32(b" text"), 5) == zlib.crc32(b"some text")
 
 
+def test_lines_are_dealt_into_blocks_without_a_shuffle(spark, tmp_root):
+    """The lines of two joined tables meet the sizes of large entries by broadcast; lines without a key are left out."""
+    rows = [(i, "2023-01-05" if i % 3 else None, "a.csv" if i % 2 else "b.csv", f"{i:07}") for i in range(3000)]
+    frame = spark.createDataFrame(rows, "id long, delivery_key string, entry_name string, line string")
+    frame.select("id", "line").write.parquet(f"{tmp_root}/lines")
+    frame.drop("line").write.parquet(f"{tmp_root}/keys")
+    lines = spark.read.parquet(f"{tmp_root}/lines").join(spark.read.parquet(f"{tmp_root}/keys"), "id").drop("id")
+    dealt = dealt_into_blocks(lines, 4000)
+    assert "LeftOuter" in (plan := dealt._jdf.queryExecution().optimizedPlan().toString())
+    assert "rightHint=(strategy=broadcast)" in next(x for x in plan.splitlines() if "LeftOuter" in x)
+    got = dealt.collect()
+    assert sorted(r.line for r in got) == [line for _, key, _, line in rows if key]
+    assert {(r.entry_name, r.block) for r in got} == {(e, b) for e in ("a.csv", "b.csv") for b in (0, 1)}
+    assert {r.block for r in dealt_into_blocks(lines, 1 << 20).collect()} == {0}
+
+
 def test_reader_handles_bom_crlf_reordered_and_extra_columns(spark, tmp_root):
     swapped = '"customer_id","order_id","order_status","purchased_at","approved_at","carrier_at","delivered_at","estimated_delivery","channel"'
     rows = ['"c9","o9","shipped","2023-01-07 08:00:00.000001",,,,"2023-02-01","web"']
