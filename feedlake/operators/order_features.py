seller_record_at_purchase: shuffle a seller's events once and use them twice

Symptom: Sellers' records shuffled far more data than the job reads, as the orders, lines and reviews behind them were joined and dealt out anew for each part of the result.
Evidence: Over 0.05 GB the job wrote 423 MB of shuffle data, read 639 MB and took 721 CPU seconds a GB. The plan held four shuffles of the orders, two of whole reviews, and three copies of the events: for daily totals, for moments within a day, and for the order's own events.
Fix: Each order gives its purchase and its delivery from one join, and each review its answer. The events go by seller and day in one shuffle, which serves the daily totals and the sums within a day. Purchases travel with them, so that no later join has to find them again. As before, no task holds more of a seller than one day.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 870 -> 502 s, shuffle 4.56 -> 1.94 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.42 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 409 -> 478 MB; at 6 GB of input CPU 2804 -> 1486 s, shuffle 27.88 -> 12.08 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.50 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 470 -> 478 MB; with hot keys, at 1 GB of input CPU 863 -> 509 s, shuffle 4.35 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.42 GB, longest task 8 -> 12 s, peak JVM execution memory of a task 409 -> 487 MB.

@@ -54,33 +54,39 @@ def seller_records(orders: DataFrame, lines: DataFrame, reviews: DataFrame) -> D
     """
     one = orders.groupBy("order_id").agg(F.min("purchased_at").alias("purchased_at"), F.max("delivered_at").alias("delivered_at"),
                                          F.min("estimated_delivery").alias("estimated_delivery"))
-    answers = (reviews.distinct().where("answered_at is not null").groupBy("order_id", "answered_at")
-               .agg(F.count("score").alias("scores"), F.sum("score").alias("score_sum")))
     sales = lines.select("order_id", "seller_id").distinct().join(one, "order_id")
+    answers = reviews.distinct().where("answered_at is not null").select("order_id", "answered_at", "score")
 
-    def events(df: DataFrame, at: str, **counts) -> DataFrame:
-        own = F.col(at) < F.col("purchased_at")
-        values = {c: F.coalesce(counts.get(c, F.lit(0)), F.lit(0)).cast("long") for c in _COUNTS}
-        return df.where(F.col(at).isNotNull()).select(
-            "order_id", "seller_id", "purchased_at", F.col(at).alias("at"), *[v.alias(c) for c, v in values.items()],
-            *[F.when(own, v).otherwise(0).alias(f"own_{c}") for c, v in values.items()])
+    def events(df: DataFrame, *rows: tuple) -> DataFrame:
+        """For every row of ``df`` some ``rows``, each an order_id, a moment and a value for each count."""
+        values = [v for order, at, *counts in rows for v in (order, at, *[F.coalesce(c, F.lit(0)).cast("long") for c in counts])]
+        return df.select("seller_id", F.stack(F.lit(len(rows)), *values).alias("order_id", "at", *_COUNTS))
 
-    late = (F.to_date("delivered_at") > F.col("estimated_delivery")).cast("long")
-    every = (events(sales, "purchased_at", orders=F.lit(1))
-             .unionByName(events(sales, "delivered_at", delivered=F.lit(1), late=late))
-             .unionByName(events(sales.join(answers, "order_id"), "answered_at", scores=F.col("scores"), score_sum=F.col("score_sum"))))
-    moments = every.groupBy("seller_id", "at").agg(*[F.sum(c).alias(c) for c in _COUNTS]).withColumn("day", F.to_date("at"))
-    days = moments.groupBy("seller_id", "day").agg(*[F.sum(c).alias(c) for c in _COUNTS])
-    before = (Window.unboundedPreceding, -1)
-    earlier_days = Window.partitionBy("seller_id").orderBy("day").rowsBetween(*before)
-    same_day = Window.partitionBy("seller_id", "day").orderBy("at").rowsBetween(*before)
-    past_days = days.select("seller_id", "day", *[F.coalesce(F.sum(c).over(earlier_days), F.lit(0)).alias(f"past_{c}") for c in _COUNTS])
-    known = (moments.select("seller_id", "day", "at", *[F.coalesce(F.sum(c).over(same_day), F.lit(0)).alias(c) for c in _COUNTS])
-             .join(past_days, ["seller_id", "day"])
-             .select("seller_id", F.col("at").alias("purchased_at"), *[(F.col(c) + F.col(f"past_{c}")).alias(c) for c in _COUNTS]))
-    own = every.groupBy("order_id", "seller_id", "purchased_at").agg(*[F.sum(f"own_{c}").alias(f"own_{c}") for c in _COUNTS])
-    record = own.join(known, ["seller_id", "purchased_at"]).select(
-        "order_id", "seller_id", "purchased_at", *[(F.col(c) - F.col(f"own_{c}")).alias(c) for c in _COUNTS])
+    # Purchases carry their order_id, and so does what counts for one order alone: its own events before the purchase, taken out.
+    zero, everyone = F.lit(0), F.lit(None).cast("string")
+    late = F.coalesce((F.to_date("delivered_at") > F.col("estimated_delivery")).cast("long"), zero)
+    delivered_before = (F.col("delivered_at") < F.col("purchased_at")).cast("long")
+    answered_before = F.when(F.col("answered_at") < F.col("purchased_at"), F.col("purchased_at"))
+    score, scores = F.col("score"), F.col("score").isNotNull().cast("long")
+    every = (events(sales, ("order_id", "purchased_at", F.lit(1), -delivered_before, -delivered_before * late, zero, zero),
+                    (everyone, "delivered_at", zero, F.lit(1), late, zero, zero))
+             .unionByName(events(sales.join(answers, "order_id"), (everyone, "answered_at", zero, zero, zero, scores, score),
+                                 ("order_id", answered_before, zero, zero, zero, -scores, -score)))
+             .where("seller_id is not null and to_date(at) is not null")
+             .repartition("seller_id", F.to_date("at")).withColumn("day", F.to_date("at")))  # one shuffle for both uses below
+    shown = {c: F.when(F.col("order_id").isNull() | F.lit(c == "orders"), F.col(c)).otherwise(0) for c in _COUNTS}
+
+    earlier_days = Window.partitionBy("seller_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    past_days = (every.groupBy("seller_id", "day").agg(*[F.sum(v).alias(c) for c, v in shown.items()])
+                 .select("seller_id", "day", *[F.coalesce(F.sum(c).over(earlier_days), zero).alias(f"past_{c}") for c in _COUNTS]))
+    so_far = Window.partitionBy("seller_id", "day").orderBy("at")
+    now = Window.partitionBy("seller_id", "day", "at")
+    same_day = every.select("*", *[(F.sum(v).over(so_far) - F.sum(v).over(now)).alias(f"known_{c}") for c, v in shown.items()])
+    own = {c: F.lit(0) if c == "orders" else F.sum(c) for c in _COUNTS}
+    record = (same_day.where("order_id is not null").groupBy("seller_id", "day", "order_id", F.col("at").alias("purchased_at"))
+              .agg(*[(F.max(f"known_{c}") + v).alias(c) for c, v in own.items()])
+              .join(past_days, ["seller_id", "day"])
+              .select("order_id", "seller_id", "purchased_at", *[(F.col(c) + F.col(f"past_{c}")).alias(c) for c in _COUNTS]))
     return record.select("order_id", "seller_id", "purchased_at", F.col("orders").alias("prior_orders"),
                          F.col("delivered").alias("prior_delivered"),
                          F.try_divide("late", "delivered").alias("prior_late_share"),
